@@ -33,22 +33,22 @@ def feed(records: DataFrame, performer_kind: str) -> DataFrame:
     return records.filter(F.col("performer_kind") == performer_kind)
 
 
-def status_change_rows(records: DataFrame) -> DataFrame:
+def status_change_rows(records: DataFrame, extra: dict | None = None) -> DataFrame:
     """Typed order status changes, one row per delivery, before any deduplication.
 
     Order updates with an unusable id or status are left out; so are deliveries whose old and
     new status are equal, which therefore never displace a stored row.
     """
-    flat = flatten_changes(well_typed(order_updates(records)))
-    return status_changes(flat).select(*LOG_COLUMNS)
+    flat = flatten_changes(well_typed(order_updates(records)), extra)
+    return status_changes(flat).select(*LOG_COLUMNS, *(extra or {}).keys())
 
 
-def status_change_store(records: DataFrame) -> DataFrame:
+def status_change_store(records: DataFrame, extra: dict | None = None) -> DataFrame:
     """One current row per log id for all order status changes: the last arrival wins.
 
     ``user_id`` is the performer. Identical repeated deliveries give one row.
     """
-    return latest_per_key(status_change_rows(records), "id")
+    return latest_per_key(status_change_rows(records, extra), "id")
 
 
 def load_changes(current: DataFrame, records: DataFrame, performer_kind: str, start, end) -> DataFrame:

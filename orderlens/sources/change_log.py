@@ -59,13 +59,15 @@ def arrival(prefix: str = "") -> Column:
     )
 
 
-def flatten_changes(records: DataFrame) -> DataFrame:
+def flatten_changes(records: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
     """One typed row per delivered record; repeated deliveries stay.
 
     Numbers that arrive as text become null when the text is not a whole number. A null anywhere
     on a nested path gives null. The arrival position is kept so that "last write wins" is well
-    defined however the rows are partitioned.
+    defined however the rows are partitioned. ``extra`` adds named columns computed from the
+    raw record.
     """
+    extra_cols = [c.alias(name) for name, c in (extra or {}).items()]
     performer_id = whole_long(F.col("performer.id"))
     return records.select(
         F.col("record_id").alias("id"),
@@ -87,6 +89,7 @@ def flatten_changes(records: DataFrame) -> DataFrame:
         category_ids(F.col("new.cart.items")).alias("new_category_ids"),
         category_ids(F.col("old.cart.items")).alias("old_category_ids"),
         arrival().alias("arrival"),
+        *extra_cols,
     )
 
 
