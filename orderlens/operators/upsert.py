@@ -30,7 +30,9 @@ def upsert(current: DataFrame, incoming: DataFrame, key: str = "id") -> DataFram
     """Merge ``incoming`` into ``current`` by key; the greater arrival wins, ties go to ``incoming``.
 
     ``current`` must hold one row per key. The winning row supplies every column, nulls
-    included. Applying the same batch twice gives the same table.
+    included. Applying the same batch twice gives the same table. ``current`` is meant to be a
+    stored table version: chaining several in-memory upserts without writing in between makes
+    Spark union differently partitioned children, so store each result (see ``TableStore``).
     """
     columns = current.columns
     batch = latest_per_key(incoming.select(*columns), key)

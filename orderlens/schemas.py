@@ -135,3 +135,28 @@ USER_PAGE_BODY = T.StructType(
         )
     ]
 )
+
+_SNAPSHOT = (
+    "struct<id:string,status:struct<id:string,name:string>,"
+    "cart:struct<total:decimal(18,2),items:array<struct<sku:struct<item:struct<category:struct<id:string>>>>>>,"
+    "data:struct<userFields:array<struct<value:struct<id:string>>>>>"
+)
+
+# The delivered change records as stored (DDL): one row per record on a log page, ids as text.
+CHANGE_RECORDS_DDL = (
+    "record_id string, created_at string, action string, entity string, performer_kind string, "
+    f"performer struct<id:string>, old {_SNAPSHOT}, new {_SNAPSHOT}, duration bigint, "
+    "batch_seq bigint, page_number int, pos int"
+)
+
+# The ledger of directory requests with their raw answers (DDL).
+USER_PAGES_DDL = (
+    "fetch_id bigint, batch_seq bigint, page_number int, fetched_at timestamp_ntz, http_status int, body string"
+)
+
+# The ledger of log page requests (DDL).
+LOG_PAGES_DDL = (
+    "fetch_id bigint, batch_seq bigint, feed string, window_start date, window_end date, page_number int, "
+    "request string, fetched_at timestamp_ntz, http_status int, "
+    "page_info struct<itemsCount:bigint,pageSize:int,pageNumber:int,pagesCount:int>, body string"
+)
