@@ -51,7 +51,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path as a Hadoop ``Path``."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -80,7 +81,7 @@ class TableStore:
 
     def versions(self, table: str) -> list[str]:
         """Committed versions of a table, oldest first."""
-        fs, base = _fs(self.spark, self.table_dir(table))
+        fs, base = hadoop_fs(self.spark, self.table_dir(table))
         if not fs.exists(base):
             return []
         found = []
