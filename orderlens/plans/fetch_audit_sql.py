@@ -111,3 +111,19 @@ SELECT *, CAST(CASE WHEN created_at < CAST(window_start AS TIMESTAMP)
                     ELSE epoch(created_at - CAST(window_end AS TIMESTAMP)) END AS BIGINT) AS seconds_outside
 FROM j WHERE created_at < CAST(window_start AS TIMESTAMP) OR created_at > CAST(window_end AS TIMESTAMP)
 """)
+
+
+def _changed(col: str) -> str:
+    """True when the copies disagree on ``col``: several distinct values, or values and nulls."""
+    return f"(count(DISTINCT {col}) + CASE WHEN count({col}) < count(*) AND count({col}) > 0 THEN 1 ELSE 0 END > 1)"
+
+
+_FIELDS = ["action", "created_at", "duration", "entity", "new", "old", "performer", "performer_kind"]
+
+REPLAY_CONFLICTS_SQL = with_base(
+    "WITH d AS (SELECT DISTINCT ON (record_id, batch_seq, page_number, pos) * FROM change_records)\n"
+    "SELECT record_id, count(*) AS copies, min(batch_seq) AS first_batch, max(batch_seq) AS last_batch,\n"
+    "  list_filter([" + ", ".join(f"CASE WHEN {_changed(c)} THEN '{c}' END" for c in _FIELDS) + "],\n"
+    "    lambda x: x IS NOT NULL) AS changed_fields\n"
+    "FROM d GROUP BY record_id HAVING count(*) >= 2"
+)

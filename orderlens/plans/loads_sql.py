@@ -46,3 +46,30 @@ REBUILD_REPORT_SQL = with_base(
 wc AS (SELECT * REPLACE (COALESCE({whole_long("new_resp_user_id")}, performer_id) AS user_id) FROM win),
 {_report('wc').strip()}"""
 )
+
+REPLAY_LOAD_HISTORY_SQL = with_base(f"""
+WITH runs AS (
+  SELECT batch_seq, any_value(feed) AS feed, min(window_start) AS window_start, max(window_end) AS window_end
+  FROM log_pages GROUP BY batch_seq
+),
+admitted AS (
+  SELECT f.* FROM flat f JOIN runs r USING (batch_seq)
+  WHERE f.performer_kind = r.feed AND f.action = 'UPDATE' AND f.entity = 'Order' AND f.bad_field IS NULL
+    AND f.old_status_id IS DISTINCT FROM f.new_status_id
+    AND f.created_at BETWEEN CAST(r.window_start AS TIMESTAMP) AND CAST(r.window_end AS TIMESTAMP)
+),
+win AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY batch_seq DESC, page_number DESC, pos DESC) AS rn FROM admitted
+  ) WHERE rn = 1
+),
+final AS (
+  SELECT * REPLACE (
+    CASE WHEN {whole_long("new_resp_user_id")} IS NOT NULL AND EXISTS (
+      SELECT 1 FROM runs t WHERE t.feed = 'OrderTriggerInterface' AND t.batch_seq >= win.batch_seq
+        AND win.created_at >= CAST(t.window_start AS TIMESTAMP) AND win.created_at < CAST(t.window_end AS TIMESTAMP))
+    THEN {whole_long("new_resp_user_id")} ELSE user_id END AS user_id)
+  FROM win
+)
+SELECT {LOG_SELECT} FROM final
+""")

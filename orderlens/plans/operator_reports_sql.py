@@ -176,3 +176,28 @@ SELECT c.performer_id AS trigger_id, count(*) AS trigger_rows,
 FROM credited c JOIN users u ON u.id = c.performer_id
 WHERE c.performer_kind = 'OrderTriggerInterface' GROUP BY c.performer_id
 """)
+
+BANNED_USERS_WITH_CREDIT_SQL = with_base("""
+WITH s AS (
+  SELECT *, CASE WHEN regexp_full_match(id, '[+-]?[0-9]+') THEN TRY_CAST(id AS BIGINT) END AS uid FROM scanned
+),
+latest AS (
+  SELECT uid, banned FROM (
+    SELECT uid, banned, row_number() OVER (PARTITION BY uid ORDER BY batch_seq DESC, page_number DESC, pos DESC) AS rn
+    FROM s WHERE uid IS NOT NULL
+  ) WHERE rn = 1
+),
+per_run AS (
+  SELECT uid, batch_seq, bool_and(banned) AS all_banned, min(fetched_at) AS first_fetch
+  FROM s WHERE uid IS NOT NULL GROUP BY uid, batch_seq
+),
+since AS (
+  SELECT uid, arg_min(first_fetch, batch_seq) AS banned_since FROM per_run p
+  WHERE NOT EXISTS (SELECT 1 FROM per_run q WHERE q.uid = p.uid AND q.batch_seq >= p.batch_seq AND NOT q.all_banned)
+  GROUP BY uid
+),
+credit AS (SELECT user_id, count(*) AS credited_rows FROM credited WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT l.uid AS user_id, since.banned_since, credit.credited_rows, l.uid IN (SELECT id FROM users) AS in_dimension
+FROM latest l JOIN since USING (uid) JOIN credit ON credit.user_id = l.uid
+WHERE l.banned
+""")

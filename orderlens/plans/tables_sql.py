@@ -101,3 +101,31 @@ SELECT e.batch_seq, e.feed, e.window_start, e.page_number,
 FROM expected e LEFT JOIN outcome o USING (batch_seq, page_number)
 WHERE NOT coalesce(o.delivered, false)
 """)
+
+USER_HISTORY_SQL = with_base("""
+WITH s AS (
+  SELECT *, CASE WHEN regexp_full_match(id, '[+-]?[0-9]+') THEN TRY_CAST(id AS BIGINT) END AS uid FROM scanned
+),
+runs AS (SELECT batch_seq, min(fetched_at) AS run_start FROM s WHERE uid IS NOT NULL GROUP BY batch_seq),
+per_run AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY uid, batch_seq ORDER BY page_number DESC, pos DESC) AS rn
+    FROM s WHERE uid IS NOT NULL
+  ) WHERE rn = 1
+),
+marked AS (
+  SELECT p.*, r.run_start,
+    row_number() OVER w AS k,
+    lag(first_name) OVER w AS pf, lag(last_name) OVER w AS pl, lag(role_name) OVER w AS pr, lag(banned) OVER w AS pb
+  FROM per_run p JOIN runs r USING (batch_seq)
+  WINDOW w AS (PARTITION BY uid ORDER BY batch_seq)
+),
+versions AS (
+  SELECT * FROM marked
+  WHERE k = 1 OR pf IS DISTINCT FROM first_name OR pl IS DISTINCT FROM last_name
+     OR pr IS DISTINCT FROM role_name OR pb IS DISTINCT FROM banned
+)
+SELECT uid AS id, CAST(row_number() OVER v AS INTEGER) AS version, first_name, last_name, role_name, banned,
+  run_start AS valid_from, lead(run_start) OVER v AS valid_to, lead(run_start) OVER v IS NULL AS is_current
+FROM versions WINDOW v AS (PARTITION BY uid ORDER BY batch_seq)
+""")

@@ -16,6 +16,8 @@ from orderlens.plans import (
     tables,
     tables_sql,
 )
+from orderlens.streaming import loads as streaming
+from orderlens.streaming import loads_sql as streaming_sql
 from tests.conftest import assert_same, data_dir, duck, duck_rows, spark_rows
 
 CASES = {
@@ -90,6 +92,16 @@ CASES = {
     "late_arrivals": (fetch_audit.late_arrivals, fetch_audit_sql.LATE_ARRIVALS_SQL),
     "window_boundary_records": (fetch_audit.window_boundary_records, fetch_audit_sql.WINDOW_BOUNDARY_RECORDS_SQL),
     "out_of_window_records": (fetch_audit.out_of_window_records, fetch_audit_sql.OUT_OF_WINDOW_RECORDS_SQL),
+    "replay_conflicts": (fetch_audit.replay_conflicts, fetch_audit_sql.REPLAY_CONFLICTS_SQL),
+    "replay_load_history": (loads.replay_load_history, loads_sql.REPLAY_LOAD_HISTORY_SQL),
+    "user_history": (tables.user_history, tables_sql.USER_HISTORY_SQL),
+    "banned_users_with_credit": (
+        operator_reports.banned_users_with_credit,
+        operator_reports_sql.BANNED_USERS_WITH_CREDIT_SQL,
+    ),
+    "stream_user_changes": (streaming.stream_user_changes, streaming_sql.STREAM_USER_CHANGES_SQL),
+    "stream_trigger_changes": (streaming.stream_trigger_changes, streaming_sql.STREAM_TRIGGER_CHANGES_SQL),
+    "hourly_kpi_stream": (streaming.hourly_kpi_stream, streaming_sql.HOURLY_KPI_STREAM_SQL),
 }
 
 
