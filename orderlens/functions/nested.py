@@ -16,8 +16,12 @@ def responsible_user(user_fields: Column) -> Column:
 
 
 def category_ids(items: Column) -> Column:
-    """Category id of every cart item, in item order, repeats and nulls kept."""
-    return F.transform(items, lambda i: i["sku"]["item"]["category"]["id"])
+    """Category id of every cart item, in item order, repeats and nulls kept.
+
+    Field access on an array of structs yields the array of that field (null for a null item),
+    a code-generated expression, unlike a per-element lambda.
+    """
+    return items["sku"]["item"]["category"]["id"]
 
 
 def delimited_ids(ids: Column) -> Column:

@@ -9,8 +9,11 @@ end get probability 0, which keeps the system non-singular.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,6 +88,9 @@ def status_absorption(logs: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
     )
     table = counts.unionByName(seen).withColumn("_all", F.lit(0))
 
+    # Ship the solver's code with the task, so Python workers need not import this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         out = solve_absorption(pdf, ends)
         return out.astype({"status_id": "int32", "end_status_id": "int32", "probability": "float64"})
