@@ -27,6 +27,9 @@ class KpiConfig:
     cross_category: str = "8"
     minor_units: int = 100
     end_statuses: tuple[int, ...] = (6, 7, 13, 32)
+    # "approved": approved total / approvals. "single_row": the earliest row's cart total /
+    # approvals, a repeatable form of the original report's unaggregated total.
+    avg_check_mode: str = "approved"
 
     @property
     def bought_status(self) -> int:

@@ -58,6 +58,11 @@ def kpi_totals(logs: DataFrame, group_cols: list, cfg: KpiConfig = DEFAULT) -> D
         F.count_if(moves_into(cfg.bought_status)).alias("bought"),
         F.count_if(moves_into(cfg.buyout_base_status)).alias("buyout_base"),
         F.sum("duration").alias("talk_seconds"),
+        *(
+            [F.min_by("cart_total", F.struct("created_at", "id")).alias("first_total")]
+            if cfg.avg_check_mode == "single_row"
+            else []
+        ),
     )
 
 
@@ -67,7 +72,11 @@ def kpi_ratios(totals: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
         totals.withColumn("approval_pct", ratio_half_up(F.col("approved"), F.col("orders_taken"), 100))
         .withColumn("approved_sum", to_major_units(F.col("approved_minor"), cfg.minor_units))
         .withColumn(
-            "avg_check", ratio_half_up(F.col("approved_minor"), F.col("approved") * F.lit(cfg.minor_units))
+            "avg_check",
+            ratio_half_up(
+                F.col("first_total" if cfg.avg_check_mode == "single_row" else "approved_minor"),
+                F.col("approved") * F.lit(cfg.minor_units),
+            ),
         )
         .withColumn("buyout_pct", ratio_half_up(F.col("bought"), F.col("buyout_base"), 100))
         .withColumn("talk_minutes", whole_minutes(F.col("talk_seconds")))

@@ -136,7 +136,8 @@ USER_PAGE_BODY = T.StructType(
     ]
 )
 
-_SNAPSHOT = (
+# One order snapshot as delivered (DDL): id, status, cart with items, user fields.
+SNAPSHOT_DDL = (
     "struct<id:string,status:struct<id:string,name:string>,"
     "cart:struct<total:decimal(18,2),items:array<struct<sku:struct<item:struct<category:struct<id:string>>>>>>,"
     "data:struct<userFields:array<struct<value:struct<id:string>>>>>"
@@ -145,7 +146,7 @@ _SNAPSHOT = (
 # The delivered change records as stored (DDL): one row per record on a log page, ids as text.
 CHANGE_RECORDS_DDL = (
     "record_id string, created_at string, action string, entity string, performer_kind string, "
-    f"performer struct<id:string>, old {_SNAPSHOT}, new {_SNAPSHOT}, duration bigint, "
+    f"performer struct<id:string>, old {SNAPSHOT_DDL}, new {SNAPSHOT_DDL}, duration bigint, "
     "batch_seq bigint, page_number int, pos int"
 )
 

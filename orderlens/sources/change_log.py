@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.ids import is_unusable_number, whole_int, whole_long
 from orderlens.functions.nested import category_ids, responsible_user
 from orderlens.functions.time import parse_wall_clock
+from orderlens.schemas import SNAPSHOT_DDL
 
 # Raw text of the four fields that must be whole numbers, in the order they are checked.
 TYPED_ID_FIELDS = [
@@ -141,3 +142,65 @@ def quarantine_bad_rows(records: DataFrame) -> DataFrame:
 def status_changes(flat: DataFrame) -> DataFrame:
     """Rows whose old and new status differ; null differs from a number, two nulls are equal."""
     return flat.filter(~F.col("old_status_id").eqNullSafe(F.col("new_status_id")))
+
+
+LOG_PAGE_BODY_DDL = (
+    "data struct<logsFetcher: struct<log: array<struct<id: string, createdAt: string, action: string, "
+    "entity: string, duration: bigint, performer: struct<id: string>, "
+    "old: {snap}, new: {snap}>>, pageInfo: struct<itemsCount: bigint, pageSize: int, pageNumber: int, "
+    "pagesCount: int>>>"
+)
+
+
+def parse_log_page(body: Column) -> Column:
+    """A raw log page answer (JSON text) decoded into nested values; null when it is not JSON."""
+    return F.from_json(body, LOG_PAGE_BODY_DDL.format(snap=SNAPSHOT_DDL))
+
+
+def scan_log_pages(pages: DataFrame) -> DataFrame:
+    """Change records from saved raw log pages, one row per record, in the stored layout.
+
+    ``pages`` holds one answer per row: ``batch_seq``, ``page_number``, ``performer_kind`` and
+    the answer text in ``body``. A page whose ``log`` is missing or null gives no rows; ``pos``
+    is the position on the page. The parse and the unnesting run inside each task.
+    """
+    parsed = pages.select(
+        "batch_seq", "page_number", "performer_kind", parse_log_page(F.col("body")).alias("b")
+    )
+    return parsed.select(
+        "batch_seq", "page_number", "performer_kind", F.posexplode("b.data.logsFetcher.log").alias("pos", "r")
+    ).select(
+        F.col("r.id").alias("record_id"),
+        F.col("r.createdAt").alias("created_at"),
+        F.col("r.action").alias("action"),
+        F.col("r.entity").alias("entity"),
+        "performer_kind",
+        F.col("r.performer").alias("performer"),
+        F.col("r.old").alias("old"),
+        F.col("r.new").alias("new"),
+        F.col("r.duration").alias("duration"),
+        F.col("batch_seq").cast("bigint").alias("batch_seq"),
+        F.col("page_number").cast("int").alias("page_number"),
+        F.col("pos").cast("int").alias("pos"),
+    )
+
+
+def to_log_pages(records: DataFrame) -> DataFrame:
+    """The inverse of :func:`scan_log_pages`: records packed back into one JSON answer per page."""
+    item = F.struct(
+        F.col("record_id").alias("id"),
+        F.col("created_at").alias("createdAt"),
+        "action",
+        "entity",
+        "duration",
+        "performer",
+        "old",
+        "new",
+    )
+    grouped = records.groupBy("batch_seq", "page_number", "performer_kind").agg(
+        F.sort_array(F.collect_list(F.struct(F.col("pos"), item.alias("r")))).alias("_items")
+    )
+    body = F.to_json(
+        F.struct(F.struct(F.struct(F.transform("_items", lambda x: x["r"]).alias("log")).alias("logsFetcher")).alias("data"))
+    )
+    return grouped.select("batch_seq", "page_number", "performer_kind", body.alias("body"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from orderlens.config import KpiConfig
 from orderlens.plans import loads
 from orderlens.schemas import REPORT_COLUMNS
 from orderlens.sources.store import TableStore
@@ -65,6 +66,12 @@ def test_rebuild_report(spark, folder):
     ]
 
 
+def test_single_row_average_check(spark, folder):
+    cfg = KpiConfig(avg_check_mode="single_row")
+    report = {r.user_id: r.avg_check for r in loads.rebuild_report(spark, folder, START, END, cfg=cfg).collect()}
+    assert report[1] == 50.0
+
+
 def test_incremental_report(spark, folder):
     report = loads.incremental_report(spark, folder, START, END)
     assert rows(report) == [
