@@ -28,7 +28,7 @@ class KpiConfig:
     minor_units: int = 100
     end_statuses: tuple[int, ...] = (6, 7, 13, 32)
     # "approved": approved total / approvals. "single_row": the earliest row's cart total /
-    # approvals, a repeatable form of the original report's unaggregated total.
+    # approvals, for reports that divide a single row's total by the approvals.
     avg_check_mode: str = "approved"
 
     @property

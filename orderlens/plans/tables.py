@@ -81,7 +81,7 @@ def failed_user_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def capped_user_roster(spark: SparkSession, sf_dir: str, max_pages: int = 1) -> DataFrame:
-    """The user dimension as the original job built it: only the first page of each refresh."""
+    """The user dimension from only the first page of each refresh; later pages are ignored."""
     return build_users(Inputs(spark, sf_dir).scanned_users(), max_pages=max_pages)
 
 
