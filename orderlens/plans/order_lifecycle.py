@@ -1,8 +1,9 @@
 """How orders move through the desk's statuses: paths, stays, funnel, cohorts and outlooks.
 
-Per-order sequences use windows partitioned by ``order_id``; an order's history is a handful of
-status changes, so those partitions stay small. Everything that crosses orders is a partially
-aggregated ``groupBy``.
+Per-order sequence facts (previous responsible user, next change, an earlier take) come from
+:mod:`orderlens.operators.sequences`, which partitions by (order, hour) and carries facts
+between hours, so even an order with a huge history is split across tasks. Everything that
+crosses orders is a partially aggregated ``groupBy``.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from orderlens.functions.time import week_start
 from orderlens.operators import quantiles as q
 from orderlens.operators.kpis import is_approved, is_taken, moves_into
 from orderlens.operators.markov import status_absorption as solve_status_absorption
+from orderlens.operators.sequences import any_before, next_value, previous_non_null
 from orderlens.plans.inputs import Inputs
 from orderlens.sources.change_log import flatten_changes
 
@@ -27,10 +29,6 @@ def _orders(spark: SparkSession, sf_dir: str, credited: bool = False) -> DataFra
     return logs.filter(F.col("order_id").isNotNull())
 
 
-def _in_order() -> Window:
-    return Window.partitionBy("order_id").orderBy(F.col("created_at").asc_nulls_first(), F.col("id").asc())
-
-
 def _seconds_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("SECOND", start, end)
 
@@ -42,8 +40,7 @@ def _hours_between(start: Column, end: Column) -> Column:
 def responsible_handoffs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every change of an order's responsible user: from whom, to whom and when."""
     rows = _orders(spark, sf_dir).withColumn("resp", whole_long(F.col("new_resp_user_id")))
-    before = _in_order().rowsBetween(Window.unboundedPreceding, -1)
-    with_prev = rows.withColumn("from_user", F.last("resp", ignorenulls=True).over(before))
+    with_prev = previous_non_null(rows, "order_id", ["created_at", "id"], "resp", "from_user")
     return with_prev.filter(
         F.col("resp").isNotNull() & F.col("from_user").isNotNull() & (F.col("resp") != F.col("from_user"))
     ).select("order_id", "id", F.col("created_at").alias("changed_at"), "from_user", F.col("resp").alias("to_user"))
@@ -118,7 +115,7 @@ def order_status_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def time_in_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How long orders stay in each status before their next change."""
-    rows = _orders(spark, sf_dir).withColumn("_next", F.lead("created_at").over(_in_order()))
+    rows = next_value(_orders(spark, sf_dir), "order_id", ["created_at", "id"], "created_at", "_next")
     stays = rows.filter(F.col("_next").isNotNull() & F.col("new_status_id").isNotNull()).withColumn(
         "_h", _hours_between(F.col("created_at"), F.col("_next"))
     )
@@ -240,9 +237,8 @@ def buyout_cohorts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reopened_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Orders that went back to the waiting queue after an operator had taken them."""
     queue = list(DEFAULT.queue_statuses)
-    before = _in_order().rowsBetween(Window.unboundedPreceding, -1)
-    rows = _orders(spark, sf_dir).withColumn("_taken_before", F.max(is_taken().cast("int")).over(before))
-    reopen = rows.filter(F.col("new_status_id").isin(queue) & (F.col("_taken_before") == 1))
+    rows = any_before(_orders(spark, sf_dir), "order_id", ["created_at", "id"], is_taken(), "_taken_before")
+    reopen = rows.filter(F.col("new_status_id").isin(queue) & F.col("_taken_before"))
     return reopen.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("reopens"), F.min("created_at").alias("first_reopen_at")
     )
