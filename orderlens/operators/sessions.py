@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.sources.store import ensure_checkpoint_dir
+
 BUCKET = "hour"
 
 
@@ -29,7 +31,10 @@ def sessions(
     agg = [F.count(F.lit(1)).alias("_cnt")]
     if sum_col is not None:
         agg.append(F.sum(sum_col).alias("_sum"))
-    points = events.groupBy(key, ts).agg(*agg).withColumn("_bucket", F.date_trunc(BUCKET, F.col(ts)))
+    ensure_checkpoint_dir(events.sparkSession)
+    # The distinct points feed several branches below; checkpoint them once instead of
+    # recomputing the events for each branch.
+    points = events.groupBy(key, ts).agg(*agg).withColumn("_bucket", F.date_trunc(BUCKET, F.col(ts))).checkpoint()
 
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(ts)
     points = points.withColumn("_prev", F.lag(ts).over(in_bucket))

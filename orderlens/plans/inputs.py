@@ -11,6 +11,7 @@ from orderlens.operators.change_store import status_change_store
 from orderlens.operators.credit import credit_responsible
 from orderlens.operators.users import build_users
 from orderlens.sources.directory import scan_users
+from orderlens.sources.store import ensure_checkpoint_dir
 
 
 @dataclass
@@ -45,6 +46,19 @@ class Inputs:
         """The store with every row credited to its responsible user."""
         return credit_responsible(self.store())
 
+    @cached_property
+    def store_once(self) -> DataFrame:
+        """The store computed once and checkpointed, for jobs that read it in several branches.
+
+        Without it each branch would scan the change records and shuffle them by id again;
+        with it the store is written once to ``spark.checkpoint.dir`` and read back.
+        """
+        ensure_checkpoint_dir(self.spark)
+        return self.store().checkpoint()
+
+    def credited_once(self) -> DataFrame:
+        return credit_responsible(self.store_once)
+
     def scanned_users(self) -> DataFrame:
         return scan_users(self.user_pages)
 

@@ -23,9 +23,10 @@ from orderlens.plans.inputs import Inputs
 from orderlens.sources.change_log import flatten_changes
 
 
-def _orders(spark: SparkSession, sf_dir: str, credited: bool = False) -> DataFrame:
+def _orders(spark: SparkSession, sf_dir: str, once: bool = False) -> DataFrame:
+    """Store rows with an order id; ``once`` checkpoints the store for jobs with several branches."""
     inputs = Inputs(spark, sf_dir)
-    logs = inputs.credited() if credited else inputs.store()
+    logs = inputs.store_once if once else inputs.store()
     return logs.filter(F.col("order_id").isNotNull())
 
 
@@ -39,7 +40,7 @@ def _hours_between(start: Column, end: Column) -> Column:
 
 def responsible_handoffs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every change of an order's responsible user: from whom, to whom and when."""
-    rows = _orders(spark, sf_dir).withColumn("resp", whole_long(F.col("new_resp_user_id")))
+    rows = _orders(spark, sf_dir, once=True).withColumn("resp", whole_long(F.col("new_resp_user_id")))
     with_prev = previous_non_null(rows, "order_id", ["created_at", "id"], "resp", "from_user")
     return with_prev.filter(
         F.col("resp").isNotNull() & F.col("from_user").isNotNull() & (F.col("resp") != F.col("from_user"))
@@ -115,7 +116,7 @@ def order_status_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def time_in_status(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How long orders stay in each status before their next change."""
-    rows = next_value(_orders(spark, sf_dir), "order_id", ["created_at", "id"], "created_at", "_next")
+    rows = next_value(_orders(spark, sf_dir, once=True), "order_id", ["created_at", "id"], "created_at", "_next")
     stays = rows.filter(F.col("_next").isNotNull() & F.col("new_status_id").isNotNull()).withColumn(
         "_h", _hours_between(F.col("created_at"), F.col("_next"))
     )
@@ -168,12 +169,11 @@ def order_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     return totals.select(F.inline(stages)).select(F.col("stage_no").cast("int"), "stage", "orders")
 
 
-def _takes(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _takes(inputs: Inputs, credited: DataFrame) -> DataFrame:
     """Per order: when it first appeared (any order record) and its first orders-taken change."""
-    inputs = Inputs(spark, sf_dir)
     flat = flatten_changes(inputs.change_records.filter(F.col("entity") == "Order"))
     starts = flat.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.min("created_at").alias("started_at"))
-    taken = inputs.credited().filter(F.col("order_id").isNotNull() & is_taken())
+    taken = credited.filter(F.col("order_id").isNotNull() & is_taken())
     first_take = taken.groupBy("order_id").agg(F.min(F.struct("created_at", "id", "user_id")).alias("_t")).select(
         "order_id", F.col("_t.created_at").alias("taken_at"), F.col("_t.user_id").alias("taken_by")
     )
@@ -182,7 +182,8 @@ def _takes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def first_response_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How long each order waited from its first recorded change until an operator took it."""
-    takes = _takes(spark, sf_dir)
+    inputs = Inputs(spark, sf_dir)
+    takes = _takes(inputs, inputs.credited())
     return takes.select(
         "order_id",
         "started_at",
@@ -194,13 +195,10 @@ def first_response_time(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approval_cycle_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per operator, the exact median time from taking an order to approving it."""
-    takes = _takes(spark, sf_dir).select("order_id", "taken_at", "taken_by")
-    approvals = (
-        Inputs(spark, sf_dir)
-        .credited()
-        .filter(F.col("order_id").isNotNull() & is_approved())
-        .select("order_id", "created_at", "id")
-    )
+    inputs = Inputs(spark, sf_dir)
+    credited = inputs.credited_once()
+    takes = _takes(inputs, credited).select("order_id", "taken_at", "taken_by")
+    approvals = credited.filter(F.col("order_id").isNotNull() & is_approved()).select("order_id", "created_at", "id")
     first_approval = (
         approvals.join(takes, "order_id")
         .filter(F.col("created_at") >= F.col("taken_at"))
@@ -237,7 +235,7 @@ def buyout_cohorts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def reopened_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Orders that went back to the waiting queue after an operator had taken them."""
     queue = list(DEFAULT.queue_statuses)
-    rows = any_before(_orders(spark, sf_dir), "order_id", ["created_at", "id"], is_taken(), "_taken_before")
+    rows = any_before(_orders(spark, sf_dir, once=True), "order_id", ["created_at", "id"], is_taken(), "_taken_before")
     reopen = rows.filter(F.col("new_status_id").isin(queue) & F.col("_taken_before"))
     return reopen.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("reopens"), F.min("created_at").alias("first_reopen_at")
@@ -285,10 +283,12 @@ def status_absorption(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def expected_buyouts_open_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Expected number of each responsible user's open orders that end paid."""
-    current = order_current_status(spark, sf_dir).filter(~F.col("status_id").isin(list(DEFAULT.end_statuses)))
-    paid = status_absorption(spark, sf_dir).filter(F.col("end_status_id") == DEFAULT.paid_status)
+    store = Inputs(spark, sf_dir).store_once
+    current = _current(store.filter(F.col("order_id").isNotNull()))
+    open_orders = current.filter(~F.col("status_id").isin(list(DEFAULT.end_statuses)))
+    paid = solve_status_absorption(store).filter(F.col("end_status_id") == DEFAULT.paid_status)
     return (
-        current.join(paid, "status_id")
+        open_orders.join(paid, "status_id")
         .groupBy("responsible_user_id")
         .agg(F.count(F.lit(1)).alias("open_orders"), F.sum("probability").alias("expected_paid"))
     )
