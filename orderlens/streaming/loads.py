@@ -43,7 +43,8 @@ def change_stream(spark: SparkSession, source: str, files_per_batch: int | None
     return reader.parquet(stream_path(spark, source))
 
 
-def _run(stream: DataFrame, handle, checkpoint: str) -> None:
+def run_until_caught_up(stream: DataFrame, handle, checkpoint: str) -> None:
+    """Run ``handle`` on every micro-batch of what is available now, then stop."""
     query = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
@@ -71,7 +72,7 @@ def stream_feed(
             merged = credit_responsible(merged)
         store.write("logs", merged.select(*LOG_COLUMNS))
 
-    _run(change_stream(spark, source, files_per_batch), handle, f"{store.root}/_checkpoints/{performer_kind}")
+    run_until_caught_up(change_stream(spark, source, files_per_batch), handle, f"{store.root}/_checkpoints/{performer_kind}")
     return store.read("logs", LOGS)
 
 
@@ -123,7 +124,7 @@ def stream_hourly_board(
         kept = board.join(hours, board["hour_start"].eqNullSafe(hours["hour_start"]), "left_anti")
         store.write("board", kept.unionByName(fresh))
 
-    _run(change_stream(spark, source, files_per_batch), handle, f"{store.root}/_checkpoints/board")
+    run_until_caught_up(change_stream(spark, source, files_per_batch), handle, f"{store.root}/_checkpoints/board")
     return store.read("board", spark.createDataFrame([], BOARD_DDL).schema)
 
 

@@ -18,6 +18,7 @@ from orderlens.plans import (
 )
 from orderlens.streaming import loads as streaming
 from orderlens.streaming import loads_sql as streaming_sql
+from orderlens.streaming import sessions as stream_sessions
 from tests.conftest import assert_same, data_dir, duck, duck_rows, spark_rows
 
 CASES = {
@@ -57,6 +58,7 @@ CASES = {
     ),
     "operator_shift_span": (operator_reports.operator_shift_span, operator_reports_sql.OPERATOR_SHIFT_SPAN_SQL),
     "operator_sessions": (operator_reports.operator_sessions, operator_reports_sql.OPERATOR_SESSIONS_SQL),
+    "operator_sessions_as_stream": (stream_sessions.operator_sessions, operator_reports_sql.OPERATOR_SESSIONS_SQL),
     "talk_time_anomalies": (operator_reports.talk_time_anomalies, operator_reports_sql.TALK_TIME_ANOMALIES_SQL),
     "reassignment_audit": (operator_reports.reassignment_audit, operator_reports_sql.REASSIGNMENT_AUDIT_SQL),
     "trigger_activity": (operator_reports.trigger_activity, operator_reports_sql.TRIGGER_ACTIVITY_SQL),

@@ -73,3 +73,27 @@ def test_hourly_board_matches_batch(spark):
     board = streaming.stream_hourly_board(spark, source + "/*", store, files_per_batch=1)
     everything = change_records(spark, [r for n in sorted(batches) for r in batches[n]])
     assert rows(board) == rows(streaming.board_rows(status_change_store(everything)))
+
+
+def test_sessions_stream_emits_the_batch_sessions(spark):
+    from orderlens.operators.sessions import sessions
+    from orderlens.streaming.sessions import stream_sessions
+
+    # Made-up work of two operators over three load runs; the last run arrives days later.
+    runs = {
+        1: [record(f"A{i}", f"2024-03-01 09:{10 * i:02d}:00", 1, 10, 4, duration=i, batch=1, pos=i) for i in range(5)],
+        2: [record(f"B{i}", f"2024-03-01 1{i}:00:00", 2, 10, 4, duration=None, batch=2, pos=i) for i in range(4)]
+        + [record("A9", "2024-03-01 09:45:00", 1, 10, 4, duration=7, batch=2, pos=9)],
+        3: [record("C0", "2024-03-05 08:00:00", 1, 4, 3, duration=3, batch=3, pos=0),
+            record("C1", "2024-03-05 08:30:00", 1, 4, 3, duration=None, batch=3, pos=1)],
+    }
+    source = tempfile.mkdtemp(prefix="orderlens-sessions-src-")
+    for n in sorted(runs):
+        change_records(spark, runs[n]).coalesce(1).write.parquet(os.path.join(source, f"run={n}"))
+    store = TableStore.for_session(spark).workspace("sessions-stream")
+    got = stream_sessions(spark, source + "/*", store, lateness_hours=1, files_per_batch=1)
+    everything = change_records(spark, [r for n in sorted(runs) for r in runs[n]])
+    logs = status_change_store(everything).filter("performer_kind = 'User'")
+    expected = sessions(logs, "performer_id", "created_at", 1800, sum_col="duration")
+    assert rows(got) == rows(expected)
+    assert {r.session_start.day for r in got.collect()} == {1, 5}
