@@ -292,3 +292,38 @@ def expected_buyouts_open_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
         .groupBy("responsible_user_id")
         .agg(F.count(F.lit(1)).alias("open_orders"), F.sum("probability").alias("expected_paid"))
     )
+
+
+def queue_backlog_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Orders waiting in the queue, and orders in progress, at the end of every day.
+
+    An order's status at the end of a day is the new status of its last change before the next
+    midnight. Each change holds from its own date to the day before its next change (or to the
+    last day of the log), so the backlog is a count over those day ranges: one exploded row
+    per order and day it spent in the status, bounded by the log's span in days.
+    """
+    cfg = DEFAULT
+    rows = next_value(_orders(spark, sf_dir, once=True), "order_id", ["created_at", "id"], "created_at", "_next")
+    rows = rows.filter(F.col("created_at").isNotNull())
+    last_day = rows.agg(F.max(F.to_date("created_at")).cast("string")).first()[0]
+    if last_day is None:
+        return spark.createDataFrame([], "day date, queued_orders bigint, in_progress_orders bigint")
+    until = F.coalesce(F.date_sub(F.to_date("_next"), 1), F.lit(last_day).cast("date"))
+    watched = list(cfg.queue_statuses) + [cfg.in_progress_status]
+    held = rows.filter(F.col("new_status_id").isin(watched) & (until >= F.to_date("created_at"))).select(
+        "new_status_id", F.explode(F.sequence(F.to_date("created_at"), until)).alias("day")
+    )
+    return held.groupBy("day").agg(
+        F.count_if(F.col("new_status_id").isin(list(cfg.queue_statuses))).alias("queued_orders"),
+        F.count_if(F.col("new_status_id") == cfg.in_progress_status).alias("in_progress_orders"),
+    )
+
+
+def first_response_sla_daily(spark: SparkSession, sf_dir: str, within_minutes: int = 15) -> DataFrame:
+    """Per operator and day, orders taken and the share taken within ``within_minutes`` of arrival."""
+    takes = first_response_time(spark, sf_dir)
+    fast = F.col("wait_minutes") < within_minutes
+    per_day = takes.groupBy(F.to_date("taken_at").alias("day"), "taken_by").agg(
+        F.count(F.lit(1)).alias("orders_taken"), F.count_if(fast).alias("taken_in_time")
+    )
+    return per_day.withColumn("in_time_pct", ratio_half_up(F.col("taken_in_time"), F.col("orders_taken"), 100))

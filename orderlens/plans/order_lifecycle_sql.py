@@ -139,3 +139,32 @@ WITH i AS (SELECT unnest(new_category_ids) AS category_id FROM store)
 SELECT category_id, count(*) AS items_estimate FROM i WHERE category_id IS NOT NULL
 GROUP BY category_id ORDER BY items_estimate DESC, category_id LIMIT 10
 """)
+
+QUEUE_BACKLOG_DAILY_SQL = with_base("""
+WITH o AS (SELECT order_id, id, created_at, new_status_id FROM store WHERE order_id IS NOT NULL AND created_at IS NOT NULL),
+days AS (
+  SELECT CAST(unnest(generate_series(min(CAST(created_at AS DATE)), max(CAST(created_at AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM o
+),
+state AS (
+  SELECT day, new_status_id AS status FROM (
+    SELECT d.day, o.new_status_id,
+      row_number() OVER (PARTITION BY d.day, o.order_id ORDER BY o.created_at DESC, o.id DESC) AS rn
+    FROM days d JOIN o ON o.created_at < d.day + INTERVAL 1 DAY
+  ) WHERE rn = 1
+)
+SELECT day, count(*) FILTER (WHERE status IN (10, 18, 27, 30)) AS queued_orders,
+  count(*) FILTER (WHERE status = 4) AS in_progress_orders
+FROM state GROUP BY day HAVING count(*) FILTER (WHERE status IN (10, 18, 27, 30, 4)) > 0
+""")
+
+FIRST_RESPONSE_SLA_DAILY_SQL = with_base(f"""
+WITH {_TAKES.strip()},
+t AS (
+  SELECT CAST(t.taken_at AS DATE) AS day, t.taken_by,
+    floor(epoch(t.taken_at - s.started_at) / 60) AS wait_minutes
+  FROM takes t LEFT JOIN starts s USING (order_id)
+),
+d AS (SELECT day, taken_by, count(*) AS orders_taken, count(*) FILTER (WHERE wait_minutes < 15) AS taken_in_time FROM t GROUP BY ALL)
+SELECT *, {half_up("100 * taken_in_time", "orders_taken")} AS in_time_pct FROM d
+""")

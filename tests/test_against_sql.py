@@ -86,6 +86,11 @@ CASES = {
     "reopened_orders": (order_lifecycle.reopened_orders, order_lifecycle_sql.REOPENED_ORDERS_SQL),
     "category_mix": (order_lifecycle.category_mix, order_lifecycle_sql.CATEGORY_MIX_SQL),
     "approx_top_categories": (order_lifecycle.approx_top_categories, order_lifecycle_sql.APPROX_TOP_CATEGORIES_SQL),
+    "queue_backlog_daily": (order_lifecycle.queue_backlog_daily, order_lifecycle_sql.QUEUE_BACKLOG_DAILY_SQL),
+    "first_response_sla_daily": (
+        order_lifecycle.first_response_sla_daily,
+        order_lifecycle_sql.FIRST_RESPONSE_SLA_DAILY_SQL,
+    ),
     "status_name_variants": (fetch_audit.status_name_variants, fetch_audit_sql.STATUS_NAME_VARIANTS_SQL),
     "duplicate_rows_audit": (fetch_audit.duplicate_rows_audit, fetch_audit_sql.DUPLICATE_ROWS_AUDIT_SQL),
     "fetch_health_daily": (fetch_audit.fetch_health_daily, fetch_audit_sql.FETCH_HEALTH_DAILY_SQL),
