@@ -1,7 +1,7 @@
 """Outcome models and a staffing forecast, trained and scored with Spark ML.
 
-Examples are built with windows over each order's status changes (small partitions: one order's
-history), features use only the example row and earlier rows of the same order, and the models
+Examples are built from grouped aggregates over each order's status changes (no window per
+order), features use only the example row and earlier rows of the same order, and the models
 are logistic regressions fitted on the cluster. Training uses examples before a cut-off date
 and scores the rest, so the scores are honest out-of-time predictions.
 """
@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.config import DEFAULT, TRIGGER_FEED
@@ -41,22 +41,6 @@ NUMERIC = [
 ]
 
 
-def _ordered(rows: DataFrame) -> DataFrame:
-    """Each order's rows numbered in time order, with running facts about earlier rows."""
-    w = Window.partitionBy("order_id").orderBy(F.col("created_at").asc_nulls_first(), F.col("id").asc())
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    queue = list(DEFAULT.queue_statuses)
-    return (
-        rows.withColumn("rn", F.row_number().over(w))
-        .withColumn("order_start", F.min("created_at").over(Window.partitionBy("order_id")))
-        .withColumn("approved_before", F.coalesce(F.max(is_approved().cast("int")).over(before), F.lit(0)))
-        .withColumn(
-            "reopened_before",
-            F.coalesce(F.max(F.coalesce(F.col("new_status_id").isin(queue), F.lit(False)).cast("int")).over(before), F.lit(0)),
-        )
-    )
-
-
 def _features(df: DataFrame) -> DataFrame:
     return (
         df.withColumn("log_total", F.log1p(F.coalesce(F.col("cart_total").cast("double"), F.lit(0.0))))
@@ -64,7 +48,7 @@ def _features(df: DataFrame) -> DataFrame:
         .withColumn("has_cross", has_category(F.col("new_category_ids"), DEFAULT.cross_category).cast("double"))
         .withColumn("hour", F.hour("created_at").cast("double"))
         .withColumn("weekend", (F.weekday("created_at") >= 5).cast("double"))
-        .withColumn("prior_changes", (F.col("rn") - 1).cast("double"))
+        .withColumn("prior_changes", F.col("prior_changes").cast("double"))
         .withColumn("hours_since_start", F.timestamp_diff("SECOND", F.col("order_start"), F.col("created_at")) / 3600.0)
         .withColumn("log_duration", F.log1p(F.greatest(F.coalesce(F.col("duration"), F.lit(0)), F.lit(0)).cast("double")))
         .withColumn("no_duration", F.col("duration").isNull().cast("double"))
@@ -102,38 +86,52 @@ def _fit_and_score(examples: DataFrame, time_col: str, cutoff: str, out_col: str
 
 
 def _order_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return _ordered(Inputs(spark, sf_dir).store().filter(F.col("order_id").isNotNull() & F.col("created_at").isNotNull()))
+    return Inputs(spark, sf_dir).store_once.filter(F.col("order_id").isNotNull() & F.col("created_at").isNotNull())
+
 
+def _examples(rows: DataFrame, entry: Column, outcome_aggs: list[Column]) -> DataFrame:
+    """Each order's first row matching ``entry``, with facts about its earlier and later rows.
+
+    No window per order: the entry point of each order comes from a grouped minimum, and the
+    facts about earlier and later rows from one join of the rows with those entry points and a
+    partially aggregated ``groupBy``, so an order with a huge history is still split across
+    tasks before the shuffle.
+    """
+    key = F.struct("created_at", "id")
+    entries = rows.filter(entry).groupBy("order_id").agg(F.min(key).alias("_entry"))
+    marked = rows.join(entries, "order_id").withColumn("_key", key)
+    before = F.col("_key") < F.col("_entry")
+    queue = list(DEFAULT.queue_statuses)
+    facts = marked.groupBy("order_id").agg(
+        F.count_if(before).alias("prior_changes"),
+        F.min("created_at").alias("order_start"),
+        F.max((before & is_approved()).cast("int")).alias("approved_before"),
+        F.max((before & F.coalesce(F.col("new_status_id").isin(queue), F.lit(False))).cast("int")).alias(
+            "reopened_before"
+        ),
+        *outcome_aggs,
+    )
+    entry_rows = marked.filter(F.col("_key") == F.col("_entry")).drop("_key", "_entry")
+    return entry_rows.join(facts, "order_id")
 
-def _first_row(rows: DataFrame, cond: Column, name: str) -> DataFrame:
-    per_order = Window.partitionBy("order_id")
-    return rows.withColumn(name, F.min(F.when(cond, F.col("rn"))).over(per_order))
+
+def _after() -> Column:
+    return F.struct("created_at", "id") > F.col("_entry")
 
 
 def approval_examples(rows: DataFrame) -> DataFrame:
     """Each order's first move into "in progress", labelled 1 when a later row approves it."""
-    per_order = Window.partitionBy("order_id")
-    marked = _first_row(rows, F.col("new_status_id") == DEFAULT.in_progress_status, "entry_rn")
-    labelled = marked.withColumn(
-        "label",
-        F.coalesce(F.max(F.when((F.col("rn") > F.col("entry_rn")) & is_approved(), 1)).over(per_order), F.lit(0)).cast("double"),
-    )
-    return labelled.filter(F.col("rn") == F.col("entry_rn"))
+    label = F.coalesce(F.max((_after() & is_approved()).cast("int")), F.lit(0)).cast("double").alias("label")
+    return _examples(rows, F.col("new_status_id") == DEFAULT.in_progress_status, [label])
 
 
 def buyout_examples(rows: DataFrame) -> DataFrame:
     """Each order's first shipment followed by payment (label 1) or return (label 0)."""
-    per_order = Window.partitionBy("order_id")
-    marked = _first_row(rows, F.col("new_status_id") == DEFAULT.shipped_status, "ship_rn")
-    outcome = F.min(
-        F.when(
-            (F.col("rn") > F.col("ship_rn")) & F.col("new_status_id").isin(DEFAULT.paid_status, DEFAULT.returned_status),
-            F.struct(F.col("rn"), F.col("new_status_id")),
-        )
-    ).over(per_order)
-    labelled = marked.withColumn("_outcome", outcome)
+    ends = F.col("new_status_id").isin(DEFAULT.paid_status, DEFAULT.returned_status)
+    outcome = F.min(F.when(_after() & ends, F.struct("created_at", "id", "new_status_id"))).alias("_outcome")
+    examples = _examples(rows, F.col("new_status_id") == DEFAULT.shipped_status, [outcome])
     return (
-        labelled.filter((F.col("rn") == F.col("ship_rn")) & F.col("_outcome").isNotNull())
+        examples.filter(F.col("_outcome").isNotNull())
         .withColumn("label", (F.col("_outcome.new_status_id") == DEFAULT.paid_status).cast("double"))
         .drop("_outcome")
     )
