@@ -11,7 +11,8 @@ from orderlens.operators.change_store import status_change_store
 from orderlens.operators.credit import credit_responsible
 from orderlens.operators.users import build_users
 from orderlens.sources.directory import scan_users
-from orderlens.sources.store import ensure_checkpoint_dir
+from orderlens.schemas import LOGS
+from orderlens.sources.store import TableStore
 
 
 @dataclass
@@ -48,13 +49,14 @@ class Inputs:
 
     @cached_property
     def store_once(self) -> DataFrame:
-        """The store computed once and checkpointed, for jobs that read it in several branches.
+        """The store computed once and written, for jobs that read it in several branches.
 
-        Without it each branch would scan the change records and shuffle them by id again;
-        with it the store is written once to ``spark.checkpoint.dir`` and read back.
+        Without it each branch would scan the change records and shuffle them by id again.
+        It is written as a Parquet table version under ``spark.checkpoint.dir`` (compressed and
+        columnar, so each branch reads only the columns it needs) and read back.
         """
-        ensure_checkpoint_dir(self.spark)
-        return self.store().checkpoint()
+        scratch = TableStore.for_session(self.spark).workspace("scratch")
+        return scratch.replace("store", self.store(), LOGS)
 
     def credited_once(self) -> DataFrame:
         return credit_responsible(self.store_once)
