@@ -201,3 +201,21 @@ SELECT l.uid AS user_id, since.banned_since, credit.credited_rows, l.uid IN (SEL
 FROM latest l JOIN since USING (uid) JOIN credit ON credit.user_id = l.uid
 WHERE l.banned
 """)
+
+HANDOFF_COMPONENTS_SQL = with_base("""
+WITH RECURSIVE people AS (
+  SELECT DISTINCT performer_id AS m FROM store WHERE performer_kind = 'User' AND performer_id IS NOT NULL
+),
+links AS (
+  SELECT DISTINCT a.performer_id AS x, b.performer_id AS y
+  FROM store a JOIN store b ON a.order_id = b.order_id
+  WHERE a.performer_kind = 'User' AND b.performer_kind = 'User' AND a.order_id IS NOT NULL
+    AND a.performer_id IS NOT NULL AND b.performer_id IS NOT NULL
+),
+reach(m, c) AS (
+  SELECT m, m FROM people
+  UNION
+  SELECT reach.m, links.y FROM reach JOIN links ON links.x = reach.c
+)
+SELECT m AS performer_id, min(c) AS component_id, count(DISTINCT c) AS component_size FROM reach GROUP BY m
+""")

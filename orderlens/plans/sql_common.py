@@ -122,6 +122,8 @@ BASE_CTES = ",".join([FLAT_CTE, STORE_CTE, CREDITED_CTE, USERS_CTE])
 def with_base(body: str) -> str:
     """A full query: the base expressions followed by ``body`` (which may add more CTEs)."""
     body = body.strip()
+    if body.upper().startswith("WITH RECURSIVE "):
+        return "WITH RECURSIVE " + BASE_CTES + ",\n" + body[15:]
     if body.upper().startswith("WITH "):
         return "WITH " + BASE_CTES + ",\n" + body[5:]
     return "WITH " + BASE_CTES + "\n" + body

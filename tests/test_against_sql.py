@@ -106,6 +106,7 @@ CASES = {
         operator_reports.banned_users_with_credit,
         operator_reports_sql.BANNED_USERS_WITH_CREDIT_SQL,
     ),
+    "handoff_components": (operator_reports.handoff_components, operator_reports_sql.HANDOFF_COMPONENTS_SQL),
     "stream_user_changes": (streaming.stream_user_changes, streaming_sql.STREAM_USER_CHANGES_SQL),
     "stream_trigger_changes": (streaming.stream_trigger_changes, streaming_sql.STREAM_TRIGGER_CHANGES_SQL),
     "hourly_kpi_stream": (streaming.hourly_kpi_stream, streaming_sql.HOURLY_KPI_STREAM_SQL),
