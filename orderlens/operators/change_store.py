@@ -12,6 +12,7 @@ from orderlens.operators.credit import credit_responsible_in_window
 from orderlens.operators.upsert import latest_per_key, upsert
 from orderlens.schemas import LOG_COLUMNS
 from orderlens.sources.change_log import flatten_changes, order_updates, status_changes, well_typed
+from orderlens.sources.store import ensure_checkpoint_dir
 
 
 def in_closed_window_raw(records: DataFrame, start, end) -> DataFrame:
@@ -58,6 +59,10 @@ def load_changes(current: DataFrame, records: DataFrame, performer_kind: str, st
     batch keep their row, including any earlier credit.
     """
     batch = status_change_rows(in_closed_window_raw(feed(records, performer_kind), start, end))
+    # The batch feeds three branches of the upsert (its keys for the anti and semi joins, and
+    # the contenders); checkpoint it once so the change records are scanned once.
+    ensure_checkpoint_dir(records.sparkSession)
+    batch = latest_per_key(batch, "id").checkpoint()
     return upsert(current.select(*LOG_COLUMNS), batch, "id")
 
 

@@ -66,11 +66,15 @@ def stream_feed(
     store.ensure("logs", LOGS)
 
     def handle(batch: DataFrame, _epoch: int) -> None:
-        rows = status_change_rows(feed(batch, performer_kind))
-        merged = upsert(store.read("logs", LOGS), rows)
-        if credit:
-            merged = credit_responsible(merged)
-        store.write("logs", merged.select(*LOG_COLUMNS))
+        # The micro-batch is read by several branches of the upsert; keep it for this batch only.
+        rows = status_change_rows(feed(batch, performer_kind)).persist()
+        try:
+            merged = upsert(store.read("logs", LOGS), rows)
+            if credit:
+                merged = credit_responsible(merged)
+            store.write("logs", merged.select(*LOG_COLUMNS))
+        finally:
+            rows.unpersist()
 
     run_until_caught_up(change_stream(spark, source, files_per_batch), handle, f"{store.root}/_checkpoints/{performer_kind}")
     return store.read("logs", LOGS)
@@ -114,7 +118,13 @@ def stream_hourly_board(
     store.ensure("board", spark.createDataFrame([], BOARD_DDL).schema)
 
     def handle(batch: DataFrame, _epoch: int) -> None:
-        rows = status_change_rows(batch)
+        rows = status_change_rows(batch).persist()
+        try:
+            update_board(rows)
+        finally:
+            rows.unpersist()
+
+    def update_board(rows: DataFrame) -> None:
         current = store.read("logs", LOGS)
         replaced = current.join(rows.select("id").distinct(), "id", "left_semi")
         hours = rows.select(_hour().alias("hour_start")).union(replaced.select(_hour().alias("hour_start"))).distinct()

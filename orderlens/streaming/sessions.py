@@ -74,8 +74,11 @@ def stream_sessions(
         store.write("sessions", emitted.unionByName(tail))
 
     def handle(batch: DataFrame, _epoch: int) -> None:
-        rows = status_change_rows(feed(batch, USER_FEED))
-        logs = store.replace("logs", upsert(store.read("logs", LOGS), rows), LOGS)
+        rows = status_change_rows(feed(batch, USER_FEED)).persist()
+        try:
+            logs = store.replace("logs", upsert(store.read("logs", LOGS), rows), LOGS)
+        finally:
+            rows.unpersist()
         # The latest change seen so far: one value, the stream's event-time progress.
         latest = logs.agg(F.max("created_at").cast("string")).first()[0]
         if latest is not None:
