@@ -89,3 +89,31 @@ def any_before(df: DataFrame, key: str, order_cols: list[str], cond: Column, out
     joined = _join_carry(rows, carry, key)
     hit = F.greatest(F.coalesce("_local", F.lit(0)), F.coalesce("_carry", F.lit(0))) == 1
     return joined.withColumn(out, hit).drop("_hit", "_local", "_carry", "_bucket")
+
+
+def number_in_time_order(df: DataFrame, ts: str, tie: str, name: str) -> DataFrame:
+    """Number rows 1..n by (ts, tie) without funnelling the table through one task.
+
+    Rows are numbered inside hourly buckets (a window partitioned by the bucket), and each
+    bucket is offset by the number of rows in all earlier buckets, taken from a table with one
+    row per hour. The result is sorted by the number.
+    """
+    bucketed = df.withColumn("_bucket", F.date_trunc("hour", F.col(ts)))
+    order = [F.col(ts).asc_nulls_first(), F.col(tie).asc_nulls_first()]
+    offsets = (
+        bucketed.groupBy("_bucket")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn(
+            "_offset",
+            F.coalesce(
+                F.sum("_n").over(
+                    Window.orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+                ),
+                F.lit(0),
+            ),
+        )
+        .select("_bucket", "_offset")
+    )
+    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    numbered = bucketed.withColumn("_local", local).join(offsets, bucketed["_bucket"].eqNullSafe(offsets["_bucket"]))
+    return numbered.select((F.col("_offset") + F.col("_local")).cast("bigint").alias(name), *df.columns).orderBy(name)

@@ -11,9 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators import quantiles as q
-from orderlens.operators.sequences import any_before, next_value, previous_non_null
+from orderlens.operators.sequences import any_before, next_value, number_in_time_order, previous_non_null
 from orderlens.operators.sessions import sessions
-from orderlens.plans.tables import number_in_time_order
 
 SEEDS = [1, 2, 3]
 
