@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.numbers import floor_div
+from orderlens.operators import quantiles as q
 from orderlens.operators.change_store import status_change_rows
 from orderlens.plans.inputs import Inputs
 from orderlens.sources.change_log import bad_field
@@ -240,3 +242,33 @@ def status_name_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.max("batch_seq").alias("last_batch"),
     )
 
+
+
+def delivery_lag_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long records took to arrive, per feed and day of creation.
+
+    A record's lag is the time from its ``created_at`` to the fetch that first delivered it
+    (its smallest arrival), in whole minutes. Per feed and creation date: records, the lower
+    median and 90th percentile of the lag (the smallest lag with at least that share of records
+    at or below it) and the largest lag. Percentiles are exact and come from counts per
+    (feed, day, minute), so a busy day is never sorted in one task.
+    """
+    inputs = Inputs(spark, sf_dir)
+    first = (
+        inputs.change_records.groupBy("record_id")
+        .agg(F.min(F.struct("batch_seq", "page_number", "pos", "created_at", "performer_kind")).alias("f"))
+        .select("record_id", "f.*")
+    )
+    created = F.col("created_at").try_cast("timestamp_ntz")
+    lags = first.join(delivering_fetches(inputs.log_pages), ["batch_seq", "page_number"]).select(
+        F.col("performer_kind").alias("feed"),
+        F.to_date(created).alias("day"),
+        floor_div(F.timestamp_diff("SECOND", created, F.col("fetched_at").cast("timestamp_ntz")), 60).alias("lag"),
+    ).filter(F.col("day").isNotNull())
+    counts = q.with_running_counts(q.value_counts(lags, ["feed", "day"], "lag"), ["feed", "day"], "lag")
+    return counts.groupBy("feed", "day").agg(
+        F.first("_n").cast("bigint").alias("records"),
+        q.value_at_rank("lag", q.lower_quantile_rank(1, 2)).alias("p50_minutes"),
+        q.value_at_rank("lag", q.lower_quantile_rank(9, 10)).alias("p90_minutes"),
+        F.max("lag").alias("max_minutes"),
+    )

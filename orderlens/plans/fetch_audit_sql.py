@@ -127,3 +127,22 @@ REPLAY_CONFLICTS_SQL = with_base(
     "    lambda x: x IS NOT NULL) AS changed_fields\n"
     "FROM d GROUP BY record_id HAVING count(*) >= 2"
 )
+
+DELIVERY_LAG_DAILY_SQL = with_base(f"""
+WITH firsts AS (
+  SELECT * FROM (
+    SELECT record_id, batch_seq, page_number, performer_kind, TRY_CAST(created_at AS TIMESTAMP) AS created_at,
+      row_number() OVER (PARTITION BY record_id ORDER BY batch_seq, page_number, pos) AS rn
+    FROM change_records
+  ) WHERE rn = 1
+),
+fetches AS (SELECT batch_seq, page_number, min(fetched_at) AS fetched_at FROM log_pages WHERE {DELIVERING} GROUP BY ALL),
+lags AS (
+  SELECT f.performer_kind AS feed, CAST(f.created_at AS DATE) AS day,
+    CAST(floor(epoch(CAST(x.fetched_at AS TIMESTAMP) - f.created_at) / 60) AS BIGINT) AS lag
+  FROM firsts f JOIN fetches x USING (batch_seq, page_number) WHERE f.created_at IS NOT NULL
+)
+SELECT feed, day, count(*) AS records, CAST(quantile_disc(lag, 0.5) AS BIGINT) AS p50_minutes,
+  CAST(quantile_disc(lag, 0.9) AS BIGINT) AS p90_minutes, max(lag) AS max_minutes
+FROM lags GROUP BY feed, day
+""")

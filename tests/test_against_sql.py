@@ -99,6 +99,7 @@ CASES = {
     "late_arrivals": (fetch_audit.late_arrivals, fetch_audit_sql.LATE_ARRIVALS_SQL),
     "window_boundary_records": (fetch_audit.window_boundary_records, fetch_audit_sql.WINDOW_BOUNDARY_RECORDS_SQL),
     "out_of_window_records": (fetch_audit.out_of_window_records, fetch_audit_sql.OUT_OF_WINDOW_RECORDS_SQL),
+    "delivery_lag_daily": (fetch_audit.delivery_lag_daily, fetch_audit_sql.DELIVERY_LAG_DAILY_SQL),
     "replay_conflicts": (fetch_audit.replay_conflicts, fetch_audit_sql.REPLAY_CONFLICTS_SQL),
     "replay_load_history": (loads.replay_load_history, loads_sql.REPLAY_LOAD_HISTORY_SQL),
     "user_history": (tables.user_history, tables_sql.USER_HISTORY_SQL),
