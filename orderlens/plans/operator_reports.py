@@ -155,8 +155,13 @@ def talk_time_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def approx_talk_time_quantiles(spark: SparkSession, sf_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 90th percentile per operator (rank error about 1/accuracy)."""
+def approx_talk_time_quantiles(spark: SparkSession, sf_dir: str, accuracy: int = 1_000) -> DataFrame:
+    """Approximate median and 90th percentile per operator (rank error about 1/accuracy).
+
+    The sketch per operator holds on the order of ``accuracy`` entries whatever the number of
+    calls, so memory grows with the number of operators, not with the log; 1,000 keeps the rank
+    error near 0.001, well inside 0.01.
+    """
     calls = _calls(spark, sf_dir)
     pct = F.percentile_approx("duration", [0.5, 0.9], accuracy)
     return calls.groupBy("user_id").agg(F.count(F.lit(1)).alias("calls"), pct.alias("_p")).select(
