@@ -40,8 +40,8 @@ def _store(spark: SparkSession, name: str, store: TableStore | None) -> TableSto
 
 def refresh_users_job(spark: SparkSession, user_pages: DataFrame, store: TableStore) -> DataFrame:
     """Refresh the stored user dimension; failed pages are reported and change nothing."""
-    store.ensure("users", USERS)
     store.write("failed_user_pages", failed_user_pages(user_pages))
+    # An absent table reads as empty; the write below then creates it.
     current = store.read("users", USERS)
     return store.replace("users", refresh_user_batch(current, scan_users(user_pages)), USERS)
 
@@ -75,7 +75,7 @@ def load_user_changes(
     """Load the user feed for a window into the keyed change table, without crediting."""
     inputs = Inputs(spark, sf_dir)
     store = _store(spark, "load_user_changes", store)
-    store.ensure("logs", LOGS)
+    # An absent table reads as empty; the write below then creates it.
     current = store.read("logs", LOGS)
     return store.replace("logs", load_user_batch(current, inputs.change_records, start, end), LOGS)
 
@@ -91,7 +91,6 @@ def load_trigger_changes(
     if store is None:
         store = _store(spark, "load_trigger_changes", None)
         load_user_changes(spark, sf_dir, start, end, store)
-    store.ensure("logs", LOGS)
     current = store.read("logs", LOGS)
     return store.replace("logs", load_trigger_batch(current, inputs.change_records, start, end), LOGS)
 
