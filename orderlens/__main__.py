@@ -21,6 +21,15 @@ from orderlens.streaming import sessions as stream_sessions
 
 MODULES = [loads, tables, fetch_audit, operator_reports, order_lifecycle, models, streaming, stream_sessions]
 
+# Settings for large inputs, applied unless the session already has a value for them.
+CLUSTER_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
 
 def jobs() -> dict:
     """Every public job taking (spark, folder), by name; streaming forms win over batch forms."""
@@ -59,6 +68,10 @@ def main(argv: list[str] | None = None) -> int:
         key, _, value = item.partition("=")
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    given = {item.partition("=")[0] for item in args.conf}
+    for key, value in CLUSTER_DEFAULTS.items():
+        if key not in given:
+            spark.conf.set(key, value)
     result = available[args.job](spark, args.folder)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
