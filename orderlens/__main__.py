@@ -69,8 +69,9 @@ def main(argv: list[str] | None = None) -> int:
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     given = {item.partition("=")[0] for item in args.conf}
+    launched = spark.sparkContext.getConf()
     for key, value in CLUSTER_DEFAULTS.items():
-        if key not in given:
+        if key not in given and not launched.contains(key):
             spark.conf.set(key, value)
     result = available[args.job](spark, args.folder)
     writer = result.write.mode("errorifexists")

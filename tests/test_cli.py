@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from orderlens.__main__ import jobs, main
+from orderlens.__main__ import CLUSTER_DEFAULTS, jobs, main
 from orderlens.operators.credit import credit_responsible
 from orderlens.plans.inputs import Inputs
 from tests.conftest import data_dir, spark_rows
@@ -20,7 +20,12 @@ def test_every_job_is_listed():
 
 def test_run_writes_csv(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="orderlens-cli-"), "kpis")
-    assert main(["run", "operator_kpis", data_dir("sf0.001"), "--out", out, "--format", "csv"]) == 0
+    saved = {key: spark.conf.get(key) for key in CLUSTER_DEFAULTS}
+    try:
+        assert main(["run", "operator_kpis", data_dir("sf0.001"), "--out", out, "--format", "csv"]) == 0
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
     back = spark.read.option("header", True).csv(out)
     assert back.columns[:2] == ["role_name", "user_id"] and back.count() > 0
 
