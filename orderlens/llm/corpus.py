@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,11 @@ def fold(column: str, folds: int) -> Column:
     return (F.crc32(F.col(column).cast("string").cast("binary")) % folds).cast("int")
 
 
+def hash_range_edges(parts: int) -> np.ndarray:
+    """Where ``parts`` equal ranges of unsigned 64-bit hashes begin, but for the first."""
+    return np.array([(i << 64) // parts for i in range(1, parts)], dtype=np.uint64)
+
+
 def words(text: str | None) -> list[bytes]:
     """Runs of characters other than space and \\x09-\\x0D, with A-Z lower-cased, as UTF-8.
 

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.corpus import fold, read_table, words, written
+from orderlens.llm.corpus import fold, hash_range_edges, read_table, words, written
 
 CONTEXTS = 32
 BATCH_TOKENS = 3_000_000
@@ -80,7 +80,7 @@ def pack_documents(docs: DataFrame, held_out: Column) -> DataFrame:
 
 def ask_owners(batches: DataFrame, parts: int) -> DataFrame:
     """(part, batch, words, pairs, counts): each batch's words by hash range, their pairs with places in the range."""
-    edges = np.array([(i << 64) // parts for i in range(1, parts)], dtype=np.uint64)
+    edges = hash_range_edges(parts)
 
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
