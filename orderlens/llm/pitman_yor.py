@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.corpus import fold, hash_range_edges, read_table, words, written
 
 CONTEXTS = 32
-BATCH_TOKENS = 3_000_000
+BATCH_TOKENS = 1_500_000
 # No word contains a line break, so this token stands for the end of a text alone.
 END = b"\n"
 SWEEPS, BURN_IN = 5, 2
