@@ -28,6 +28,19 @@ def hash_range_edges(parts: int) -> np.ndarray:
     return np.array([(i << 64) // parts for i in range(1, parts)], dtype=np.uint64)
 
 
+def pack_numbers(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 up in as many bytes each as the largest needs; the first byte says how many."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    narrow = np.frombuffer(packed, dtype=np.uint8, offset=1).reshape(-1, packed[0])
+    wide = np.zeros((len(narrow), 8), dtype=np.uint8)
+    wide[:, :packed[0]] = narrow
+    return wide.view("<u8")[:, 0]
+
+
 def words(text: str | None) -> list[bytes]:
     """Runs of characters other than space and \\x09-\\x0D, with A-Z lower-cased, as UTF-8.
 

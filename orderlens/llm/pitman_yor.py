@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.corpus import fold, hash_range_edges, read_table, words, written
+from orderlens.llm.corpus import fold, hash_range_edges, pack_numbers, read_table, unpack_numbers, words, written
 
 CONTEXTS = 32
 BATCH_TOKENS = 1_500_000
@@ -34,6 +34,15 @@ DISCOUNT, STRENGTH = 0.8, 5.0
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.7, 100.0
 
 
+def _gaps(numbers: np.ndarray) -> bytes:
+    """Rising numbers as the steps between them, which compress well."""
+    return np.diff(numbers, prepend=0).astype(np.int32).tobytes()
+
+
+def _from_gaps(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(packed, dtype=np.int32), dtype=np.int64)
+
+
 def _packed(docs: list[tuple[int, bool, np.ndarray]]) -> dict:
     """One batch: its documents, its sorted different words, and its different (word, context) pairs."""
     tokens = np.concatenate([t for *_, t in docs])
@@ -49,9 +58,9 @@ def _packed(docs: list[tuple[int, bool, np.ndarray]]) -> dict:
         "doc_ids": np.array([d for d, *_ in docs], dtype=np.int64).tobytes(),
         "held_out": held_out.tobytes(),
         "lengths": lengths.astype(np.int32).tobytes(),
-        "codes": code.astype(np.int32).tobytes(),
+        "codes": pack_numbers(code),
         "words": vocabulary.tobytes(),
-        "pairs": pairs.astype(np.int32).tobytes(),
+        "pairs": _gaps(pairs),
         "counts": learned.astype(np.int32).tobytes(),
     }
 
@@ -86,12 +95,12 @@ def ask_owners(batches: DataFrame, parts: int) -> DataFrame:
         for frame in frames:
             for row in frame.itertuples(index=False):
                 vocabulary = np.frombuffer(row.words, dtype=np.uint64)
-                pairs, counts = np.frombuffer(row.pairs, dtype=np.int32), np.frombuffer(row.counts, dtype=np.int32)
+                pairs, counts = _from_gaps(row.pairs), np.frombuffer(row.counts, dtype=np.int32)
                 cuts = [0, *np.searchsorted(vocabulary, edges), len(vocabulary)]
                 ends = np.searchsorted(pairs, np.array(cuts) * CONTEXTS)
                 yield pd.DataFrame([
                     {"part": part, "batch": row.batch, "words": vocabulary[a:b].tobytes(),
-                     "pairs": (pairs[i:j] - a * CONTEXTS).astype(np.int32).tobytes(), "counts": counts[i:j].tobytes()}
+                     "pairs": _gaps(pairs[i:j] - a * CONTEXTS), "counts": counts[i:j].tobytes()}
                     for part, (a, b, i, j) in enumerate(zip(cuts, cuts[1:], ends, ends[1:])) if b > a
                 ])
 
@@ -129,7 +138,7 @@ class OwnedWords:
         local = [np.frombuffer(w, dtype=np.uint64) for w in self.asked["words"]]
         self.words, place = np.unique(np.concatenate(local), return_inverse=True)
         starts = np.cumsum([0, *map(len, local)])
-        pairs = [np.frombuffer(p, dtype=np.int32) for p in self.asked["pairs"]]
+        pairs = [_from_gaps(p) for p in self.asked["pairs"]]
         keys = np.concatenate([place[s + p // CONTEXTS] * CONTEXTS + p % CONTEXTS for s, p in zip(starts, pairs)])
         counts = np.concatenate([np.frombuffer(c, dtype=np.int32) for c in self.asked["counts"]])
         self.pairs, self.pair_place = np.unique(keys, return_inverse=True)
@@ -230,7 +239,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         row, answers = batch.iloc[0], answers.sort_values("part")
         counts = np.concatenate([np.frombuffer(c, dtype=np.int64) for c in answers["word_counts"]])
         chances = np.log10(np.concatenate([np.frombuffer(c, dtype=np.float32) for c in answers["chances"]]), dtype=np.float64)
-        pairs, codes = np.frombuffer(row["pairs"], dtype=np.int32), np.frombuffer(row["codes"], dtype=np.int32)
+        pairs, codes = _from_gaps(row["pairs"]), unpack_numbers(row["codes"]).astype(np.int64)
         lengths = np.frombuffer(row["lengths"], dtype=np.int32)
         starts = np.cumsum([0, *lengths[:-1]])
         count = counts[pairs[codes] // CONTEXTS]
