@@ -29,15 +29,19 @@ def hash_range_edges(parts: int) -> np.ndarray:
 
 
 def pack_numbers(values: np.ndarray) -> bytes:
-    """Whole numbers from 0 up in as many bytes each as the largest needs; the first byte says how many."""
+    """Whole numbers from 0 up in as many bytes each as the largest needs; the first byte says how many.
+
+    The numbers' last bytes come first, then the next ones and so on: their mostly empty first bytes then
+    lie together and vanish when a shuffle or a file compresses them.
+    """
     width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
 def unpack_numbers(packed: bytes) -> np.ndarray:
-    narrow = np.frombuffer(packed, dtype=np.uint8, offset=1).reshape(-1, packed[0])
-    wide = np.zeros((len(narrow), 8), dtype=np.uint8)
-    wide[:, :packed[0]] = narrow
+    narrow = np.frombuffer(packed, dtype=np.uint8, offset=1).reshape(packed[0], -1)
+    wide = np.zeros((narrow.shape[1], 8), dtype=np.uint8)
+    wide[:, :packed[0]] = narrow.T
     return wide.view("<u8")[:, 0]
 
 

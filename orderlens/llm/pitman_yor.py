@@ -36,11 +36,11 @@ PARENT_DISCOUNT, PARENT_STRENGTH = 0.7, 100.0
 
 def _gaps(numbers: np.ndarray) -> bytes:
     """Rising numbers as the steps between them, which compress well."""
-    return np.diff(numbers, prepend=0).astype(np.int32).tobytes()
+    return pack_numbers(np.diff(numbers, prepend=0))
 
 
 def _from_gaps(packed: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(packed, dtype=np.int32), dtype=np.int64)
+    return np.cumsum(unpack_numbers(packed).astype(np.int64))
 
 
 def _packed(docs: list[tuple[int, bool, np.ndarray]]) -> dict:
@@ -52,16 +52,18 @@ def _packed(docs: list[tuple[int, bool, np.ndarray]]) -> dict:
     before = np.roll(tokens, 1)
     vocabulary, word = np.unique(tokens, return_inverse=True)
     pairs, code = np.unique(word * CONTEXTS + (before >> np.uint64(7)).astype(np.int64) % CONTEXTS, return_inverse=True)
+    # The order of a text's tokens no longer matters; sorted, they are stored as steps from a rising start.
+    by_text = np.repeat(np.arange(len(docs)) * len(pairs), lengths)
     learned = np.bincount(code, weights=np.repeat(~held_out, lengths), minlength=len(pairs))
     return {
         "batch": uuid.uuid4().hex,
         "doc_ids": np.array([d for d, *_ in docs], dtype=np.int64).tobytes(),
         "held_out": held_out.tobytes(),
         "lengths": lengths.astype(np.int32).tobytes(),
-        "codes": pack_numbers(code),
+        "codes": _gaps(np.sort(by_text + code)),
         "words": vocabulary.tobytes(),
         "pairs": _gaps(pairs),
-        "counts": learned.astype(np.int32).tobytes(),
+        "counts": pack_numbers(learned),
     }
 
 
@@ -95,12 +97,12 @@ def ask_owners(batches: DataFrame, parts: int) -> DataFrame:
         for frame in frames:
             for row in frame.itertuples(index=False):
                 vocabulary = np.frombuffer(row.words, dtype=np.uint64)
-                pairs, counts = _from_gaps(row.pairs), np.frombuffer(row.counts, dtype=np.int32)
+                pairs, counts = _from_gaps(row.pairs), unpack_numbers(row.counts)
                 cuts = [0, *np.searchsorted(vocabulary, edges), len(vocabulary)]
                 ends = np.searchsorted(pairs, np.array(cuts) * CONTEXTS)
                 yield pd.DataFrame([
                     {"part": part, "batch": row.batch, "words": vocabulary[a:b].tobytes(),
-                     "pairs": _gaps(pairs[i:j] - a * CONTEXTS), "counts": counts[i:j].tobytes()}
+                     "pairs": _gaps(pairs[i:j] - a * CONTEXTS), "counts": pack_numbers(counts[i:j])}
                     for part, (a, b, i, j) in enumerate(zip(cuts, cuts[1:], ends, ends[1:])) if b > a
                 ])
 
@@ -140,7 +142,7 @@ class OwnedWords:
         starts = np.cumsum([0, *map(len, local)])
         pairs = [_from_gaps(p) for p in self.asked["pairs"]]
         keys = np.concatenate([place[s + p // CONTEXTS] * CONTEXTS + p % CONTEXTS for s, p in zip(starts, pairs)])
-        counts = np.concatenate([np.frombuffer(c, dtype=np.int32) for c in self.asked["counts"]])
+        counts = np.concatenate([unpack_numbers(c) for c in self.asked["counts"]])
         self.pairs, self.pair_place = np.unique(keys, return_inverse=True)
         self.word, self.context = self.pairs // CONTEXTS, self.pairs % CONTEXTS
         self.customers = np.bincount(self.pair_place, weights=counts, minlength=len(self.pairs)).astype(np.int64)
@@ -239,9 +241,10 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         row, answers = batch.iloc[0], answers.sort_values("part")
         counts = np.concatenate([np.frombuffer(c, dtype=np.int64) for c in answers["word_counts"]])
         chances = np.log10(np.concatenate([np.frombuffer(c, dtype=np.float32) for c in answers["chances"]]), dtype=np.float64)
-        pairs, codes = _from_gaps(row["pairs"]), unpack_numbers(row["codes"]).astype(np.int64)
+        pairs, codes = _from_gaps(row["pairs"]), _from_gaps(row["codes"])
         lengths = np.frombuffer(row["lengths"], dtype=np.int32)
         starts = np.cumsum([0, *lengths[:-1]])
+        codes -= np.repeat(np.arange(len(lengths)) * len(pairs), lengths)
         count = counts[pairs[codes] // CONTEXTS]
         return pd.DataFrame({
             "doc_id": np.frombuffer(row["doc_ids"], dtype=np.int64),
