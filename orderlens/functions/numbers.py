@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 def ratio_half_up(num: Column, den: Column, scale: int = 1, places: int = 2) -> Column:
     """``scale * num / den`` rounded half up to ``places`` decimals, as a double; 0 when den is 0.
 
-    The quotient is taken on decimals, so it is exact to at least 12 fractional digits before
-    rounding, and rounding a decimal in Spark is half-up (away from zero at ties). Doubles would
-    turn 1.005 into 1.0 or 1.01 depending on the engine.
+    ``num`` has at most two decimals and ``den`` is a whole number from 0 up. Both are taken in hundredths,
+    and half of the divisor is added before an integer division, so no digit of the quotient is lost. A
+    negative quotient rounds like its opposite.
     """
-    n = num.cast("decimal(28,2)") * F.lit(scale).cast("decimal(10,0)")
-    d = den.cast("decimal(20,0)")
+    hundredths = F.abs(num.cast("decimal(26,2)") * 100).cast("decimal(28,0)")
+    twice = (hundredths * F.lit(2 * scale * 10**places).cast("decimal(9,0)")).cast("decimal(37,0)")
+    divisor = den.cast("decimal(20,0)") * 100
+    steps = F.call_function("div", twice + divisor, divisor * 2)
     return (
         F.when(den.isNull(), F.lit(None).cast("double"))
         .when(den == 0, F.lit(0.0))
-        .otherwise(F.round(n / d, places).cast("double"))
+        .otherwise(F.when(num < 0, -steps).otherwise(steps) / float(10**places))
     )
 
 

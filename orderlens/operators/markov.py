@@ -30,18 +30,16 @@ ABSORPTION = T.StructType(
 
 
 def transition_counts(logs: DataFrame) -> DataFrame:
-    """Rows per (old, new) status, both known."""
-    return (
-        logs.filter(F.col("old_status_id").isNotNull() & F.col("new_status_id").isNotNull())
-        .groupBy(F.col("old_status_id").alias("a"), F.col("new_status_id").alias("b"))
-        .agg(F.count(F.lit(1)).alias("n"))
+    """Rows per (old, new) status, a missing side as null."""
+    return logs.groupBy(F.col("old_status_id").alias("a"), F.col("new_status_id").alias("b")).agg(
+        F.count(F.lit(1)).alias("n")
     )
 
 
 def solve_absorption(pairs: pd.DataFrame, ends: tuple[int, ...]) -> pd.DataFrame:
-    """Absorption probabilities from a table of transition counts (a, b, n); ``seen`` rows have n=0."""
-    states = sorted(set(pairs["a"]).union(pairs["b"]))
-    moves = pairs[pairs["n"] > 0]
+    """Absorption probabilities from a table of transition counts (a, b, n); null marks an unknown side."""
+    states = sorted(int(s) for s in set(pairs["a"].dropna()).union(pairs["b"].dropna()))
+    moves = pairs.dropna(subset=["a", "b"]).astype("int64")
     leaving = set(moves["a"])
     transient = [s for s in states if s not in ends and s in leaving]
     if not transient:
@@ -79,14 +77,7 @@ def solve_absorption(pairs: pd.DataFrame, ends: tuple[int, ...]) -> pd.DataFrame
 def status_absorption(logs: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
     """For every open status and each end status, the chance that an order ends there."""
     ends = tuple(cfg.end_statuses)
-    counts = transition_counts(logs)
-    seen = (
-        logs.select(F.explode(F.array("old_status_id", "new_status_id")).alias("a"))
-        .filter(F.col("a").isNotNull())
-        .distinct()
-        .select("a", F.col("a").alias("b"), F.lit(0).cast("bigint").alias("n"))
-    )
-    table = counts.unionByName(seen).withColumn("_all", F.lit(0))
+    table = transition_counts(logs).withColumn("_all", F.lit(0))
 
     # Ship the solver's code with the task, so Python workers need not import this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -69,7 +69,8 @@ def restarted_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
         (F.col("pages_count") > 0)
         & (F.col("max_page_requested").isNull() | (F.col("max_page_requested") < F.col("pages_count")))
     )
-    ids = inputs.change_records.select("batch_seq", "record_id").distinct()
+    concerned = stopped.select(F.explode(F.array("batch_seq", "restart_batch")).alias("batch_seq")).distinct()
+    ids = inputs.change_records.select("batch_seq", "record_id").join(concerned, "batch_seq", "left_semi").distinct()
     replayed = (
         stopped.select("batch_seq", "restart_batch")
         .join(ids, "batch_seq")
@@ -132,16 +133,17 @@ REPLAY_FIELDS = ["action", "created_at", "duration", "entity", "new", "old", "pe
 def replay_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log ids delivered in several runs, and which fields differ between the copies.
 
-    Copies are first reduced to distinct arrivals, then each field's distinct values per id are
-    counted on hashes of the full (nested) value, so no id's copies are collected in one place.
+    Each field's full (nested) value is hashed in the scan, so only narrow rows are shuffled. Copies
+    are reduced to distinct arrivals, and an id's values differ if their least and greatest hash do.
     """
     records = Inputs(spark, sf_dir).change_records
-    per_arrival = records.dropDuplicates(["record_id", "batch_seq", "page_number", "pos"])
-    hashed = per_arrival.select(
+    hashed = records.select(
         "record_id",
         "batch_seq",
+        "page_number",
+        "pos",
         *[F.xxhash64(F.to_json(F.struct(F.col(c).alias("v")))).alias(c) for c in REPLAY_FIELDS],
-    )
+    ).dropDuplicates(["record_id", "batch_seq", "page_number", "pos"])
     agg = hashed.groupBy("record_id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("batch_seq").alias("first_batch"),

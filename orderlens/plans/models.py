@@ -157,12 +157,15 @@ def daily_volume_forecast(spark: SparkSession, sf_dir: str, horizon_days: int =
     Each department's history is a complete calendar (days without changes count as 0). The
     forecast for a future day is the mean of the same weekday over the last ``basis_weeks``
     weeks of history, a seasonal average that staffing plans can read directly. Work is keyed by
-    (department, day), one row per calendar day and department.
+    (department, day), one row per calendar day and department; users without a department form one of
+    their own, shown as null.
     """
     inputs = Inputs(spark, sf_dir)
-    logs = attach_users(inputs.credited().filter(F.col("created_at").isNotNull()), inputs.users())
-    daily = logs.groupBy("role_name", F.to_date("created_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("changes"), F.count_if(is_approved()).alias("approvals")
+    per_user = inputs.credited().filter(F.col("created_at").isNotNull()).groupBy(
+        "user_id", F.to_date("created_at").alias("day")
+    ).agg(F.count(F.lit(1)).alias("changes"), F.count_if(is_approved()).alias("approvals"))
+    daily = attach_users(per_user, inputs.users()).groupBy("role_name", "day").agg(
+        F.sum("changes").alias("changes"), F.sum("approvals").alias("approvals")
     )
     # The last day with any change, one value, sets where the forecast starts for every department.
     last_day = daily.agg(F.max("day")).first()[0]
@@ -173,7 +176,9 @@ def daily_volume_forecast(spark: SparkSession, sf_dir: str, horizon_days: int =
     last = F.lit(last_day).cast("date")
     spans = daily.groupBy("role_name").agg(F.min("day").alias("first_day"))
     calendar = spans.select("role_name", F.explode(F.sequence("first_day", last)).alias("day"))
-    full = calendar.join(daily, ["role_name", "day"], "left").fillna(0, subset=["changes", "approvals"])
+    counted = daily.withColumnsRenamed({"role_name": "_role", "day": "_day"})
+    on_day = F.col("role_name").eqNullSafe(F.col("_role")) & (F.col("day") == F.col("_day"))
+    full = calendar.join(counted, on_day, "left").fillna(0, subset=["changes", "approvals"])
     recent = full.filter(F.col("day") > F.date_sub(last, 7 * basis_weeks))
     profile = recent.groupBy("role_name", F.weekday("day").alias("weekday")).agg(
         F.avg("changes").alias("expected_changes"), F.avg("approvals").alias("expected_approvals")
@@ -181,7 +186,9 @@ def daily_volume_forecast(spark: SparkSession, sf_dir: str, horizon_days: int =
     future = spans.select(
         "role_name", F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))).alias("day")
     ).withColumn("weekday", F.weekday("day"))
-    return future.join(profile, ["role_name", "weekday"], "left").select(
+    profile = profile.withColumnsRenamed({"role_name": "_role", "weekday": "_weekday"})
+    same = F.col("role_name").eqNullSafe(F.col("_role")) & (F.col("weekday") == F.col("_weekday"))
+    return future.join(profile, same, "left").select(
         "role_name",
         "day",
         (F.col("weekday") + 1).cast("int").alias("weekday"),

@@ -368,7 +368,7 @@ def banned_users_with_credit(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("credited_rows")
     )
     dim = inputs.users().select(F.col("id").alias("user_id"), F.lit(True).alias("in_dimension"))
-    banned = latest.filter("is_banned").join(since, "uid").withColumnRenamed("uid", "user_id")
+    banned = latest.filter("is_banned").join(since, "uid", "left").withColumnRenamed("uid", "user_id")
     return (
         banned.join(credited, "user_id")
         .join(dim, "user_id", "left")

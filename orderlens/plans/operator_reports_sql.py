@@ -198,7 +198,7 @@ since AS (
 ),
 credit AS (SELECT user_id, count(*) AS credited_rows FROM credited WHERE user_id IS NOT NULL GROUP BY user_id)
 SELECT l.uid AS user_id, since.banned_since, credit.credited_rows, l.uid IN (SELECT id FROM users) AS in_dimension
-FROM latest l JOIN since USING (uid) JOIN credit ON credit.user_id = l.uid
+FROM latest l LEFT JOIN since USING (uid) JOIN credit ON credit.user_id = l.uid
 WHERE l.banned
 """)
 

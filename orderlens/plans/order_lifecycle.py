@@ -298,31 +298,37 @@ def queue_backlog_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Orders waiting in the queue, and orders in progress, at the end of every day.
 
     An order's status at the end of a day is the new status of its last change before the next
-    midnight. Each change holds from its own date to the day before its next change (or to the
-    last day of the log), so the backlog is a count over those day ranges: one exploded row
-    per order and day it spent in the status, bounded by the log's span in days.
+    midnight. A change adds an order to its status on its own day and takes it off on the day of the
+    order's next change, so the backlog is a running sum of these steps over every day of the log,
+    days without any open order included. The sum runs over one row per calendar day.
     """
     cfg = DEFAULT
     rows = next_value(_orders(spark, sf_dir, once=True), "order_id", ["created_at", "id"], "created_at", "_next")
     rows = rows.filter(F.col("created_at").isNotNull())
-    last_day = rows.agg(F.max(F.to_date("created_at")).cast("string")).first()[0]
-    if last_day is None:
-        return spark.createDataFrame([], "day date, queued_orders bigint, in_progress_orders bigint")
-    until = F.coalesce(F.date_sub(F.to_date("_next"), 1), F.lit(last_day).cast("date"))
-    watched = list(cfg.queue_statuses) + [cfg.in_progress_status]
-    held = rows.filter(F.col("new_status_id").isin(watched) & (until >= F.to_date("created_at"))).select(
-        "new_status_id", F.explode(F.sequence(F.to_date("created_at"), until)).alias("day")
-    )
-    return held.groupBy("day").agg(
-        F.count_if(F.col("new_status_id").isin(list(cfg.queue_statuses))).alias("queued_orders"),
-        F.count_if(F.col("new_status_id") == cfg.in_progress_status).alias("in_progress_orders"),
+    queued = F.col("new_status_id").isin(list(cfg.queue_statuses)).cast("int")
+    working = (F.col("new_status_id") == cfg.in_progress_status).cast("int")
+    steps = F.explode(F.array(
+        F.struct(F.to_date("created_at").alias("day"), F.lit(1).alias("step")),
+        F.struct(F.to_date("_next").alias("day"), F.lit(-1).alias("step")),
+    ))
+    daily = rows.select(queued.alias("queued"), working.alias("working"), steps.alias("at")).groupBy("at.day").agg(
+        F.sum(F.col("queued") * F.col("at.step")).alias("queued"),
+        F.sum(F.col("working") * F.col("at.step")).alias("working"),
+    ).filter(F.col("day").isNotNull())
+    span = daily.agg(F.min("day").alias("first"), F.max("day").alias("last")).filter(F.col("first").isNotNull())
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return calendar.join(daily, "day", "left").select(
+        "day",
+        F.coalesce(F.sum("queued").over(so_far), F.lit(0)).alias("queued_orders"),
+        F.coalesce(F.sum("working").over(so_far), F.lit(0)).alias("in_progress_orders"),
     )
 
 
 def first_response_sla_daily(spark: SparkSession, sf_dir: str, within_minutes: int = 15) -> DataFrame:
     """Per operator and day, orders taken and the share taken within ``within_minutes`` of arrival."""
     takes = first_response_time(spark, sf_dir)
-    fast = F.col("wait_minutes") < within_minutes
+    fast = F.timestamp_diff("SECOND", F.col("started_at"), F.col("taken_at")) <= 60 * within_minutes
     per_day = takes.groupBy(F.to_date("taken_at").alias("day"), "taken_by").agg(
         F.count(F.lit(1)).alias("orders_taken"), F.count_if(fast).alias("taken_in_time")
     )

@@ -155,16 +155,16 @@ state AS (
 )
 SELECT day, count(*) FILTER (WHERE status IN (10, 18, 27, 30)) AS queued_orders,
   count(*) FILTER (WHERE status = 4) AS in_progress_orders
-FROM state GROUP BY day HAVING count(*) FILTER (WHERE status IN (10, 18, 27, 30, 4)) > 0
+FROM state GROUP BY day
 """)
 
 FIRST_RESPONSE_SLA_DAILY_SQL = with_base(f"""
 WITH {_TAKES.strip()},
 t AS (
   SELECT CAST(t.taken_at AS DATE) AS day, t.taken_by,
-    floor(epoch(t.taken_at - s.started_at) / 60) AS wait_minutes
+    epoch(t.taken_at - s.started_at) AS wait_seconds
   FROM takes t LEFT JOIN starts s USING (order_id)
 ),
-d AS (SELECT day, taken_by, count(*) AS orders_taken, count(*) FILTER (WHERE wait_minutes < 15) AS taken_in_time FROM t GROUP BY ALL)
+d AS (SELECT day, taken_by, count(*) AS orders_taken, count(*) FILTER (WHERE wait_seconds <= 900) AS taken_in_time FROM t GROUP BY ALL)
 SELECT *, {half_up("100 * taken_in_time", "orders_taken")} AS in_time_pct FROM d
 """)

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 
 def is_json(body: Column) -> Column:
-    """True when the text is valid JSON."""
-    return F.try_parse_json(body).isNotNull()
+    """True when the text is one JSON value and nothing else; an object may repeat a key.
+
+    Read as the content of a list, text after the value makes the list invalid or longer.
+    """
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
+    return F.coalesce(F.size(values) == 1, F.lit(False))
 
 
 def has_errors_member(body: Column) -> Column:

@@ -116,6 +116,8 @@ def stream_hourly_board(
     """
     store.ensure("logs", LOGS)
     store.ensure("board", spark.createDataFrame([], BOARD_DDL).schema)
+    no_hours = spark.createDataFrame([], "hour_start timestamp_ntz")
+    store.ensure("to_refresh", no_hours.schema)
 
     def handle(batch: DataFrame, _epoch: int) -> None:
         rows = status_change_rows(batch).persist()
@@ -127,12 +129,16 @@ def stream_hourly_board(
     def update_board(rows: DataFrame) -> None:
         current = store.read("logs", LOGS)
         replaced = current.join(rows.select("id").distinct(), "id", "left_semi")
-        hours = rows.select(_hour().alias("hour_start")).union(replaced.select(_hour().alias("hour_start"))).distinct()
+        # Stored before the keyed table changes and cleared at the end, so a stop in between loses no hour.
+        waiting = store.read("to_refresh", no_hours.schema)
+        touched = waiting.union(rows.select(_hour())).union(replaced.select(_hour())).distinct()
+        hours = store.replace("to_refresh", touched)
         logs = store.replace("logs", upsert(current, rows), LOGS)
         fresh = board_rows(logs.join(hours, _hour().eqNullSafe(hours["hour_start"]), "left_semi"))
         board = store.read("board", spark.createDataFrame([], BOARD_DDL).schema)
         kept = board.join(hours, board["hour_start"].eqNullSafe(hours["hour_start"]), "left_anti")
         store.write("board", kept.unionByName(fresh))
+        store.write("to_refresh", no_hours)
 
     run_until_caught_up(change_stream(spark, source, files_per_batch), handle, f"{store.root}/_checkpoints/board")
     return store.read("board", spark.createDataFrame([], BOARD_DDL).schema)

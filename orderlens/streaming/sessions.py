@@ -1,13 +1,13 @@
-"""Operator work sessions from a stream of change records, each emitted once it is closed.
-
-Each micro-batch upserts the operators' status changes into the keyed table (last arrival
-wins), then looks only at each operator's open tail: the rows after the end of the last
-session already emitted for that operator. Sessions in the tail are recomputed with the
-skew-safe batch operator; a session is emitted when its end plus the idle gap lies before the
-watermark (the latest change seen minus the allowed lateness), because no admissible row can
-extend it any more. When the input is exhausted every remaining session is emitted. Emitted
-sessions and the keyed table are stored as table versions, so a restart resumes without
-emitting a session twice.
+"""Operator work sessions kept current from a stream of change records.
+
+Each micro-batch upserts the operators' status changes into the keyed table (last arrival wins) and
+computes the sessions of every operator that it touches anew, with the skew-safe batch operator. So a
+row that arrives weeks late, a corrected copy and a session that spans a restart all give what a batch
+run over the same rows gives. A session stays provisional while rows can still change it: the stored
+table always holds the sessions as known so far, and a later micro-batch replaces them.
+
+The operators to refresh are stored before the keyed table changes and cleared once their sessions are
+written, so a stop in between loses none.
 """
 
 from __future__ import annotations
@@ -39,57 +39,44 @@ def _sessions_of(rows: DataFrame, idle_seconds: int) -> DataFrame:
     )
 
 
-def _open_tail(logs: DataFrame, emitted: DataFrame) -> DataFrame:
-    """Operator rows after the last emitted session of their operator."""
-    done = emitted.groupBy("performer_id").agg(F.max("session_end").alias("_done_until"))
-    rows = logs.filter(
-        (F.col("performer_kind") == USER_FEED) & F.col("performer_id").isNotNull() & F.col("created_at").isNotNull()
-    )
-    return rows.join(done, "performer_id", "left").filter(
-        F.col("_done_until").isNull() | (F.col("created_at") > F.col("_done_until"))
-    ).drop("_done_until")
+def _operators(rows: DataFrame) -> DataFrame:
+    return rows.select("performer_id").filter(F.col("performer_id").isNotNull())
 
 
 def stream_sessions(
-    spark: SparkSession,
-    source: str,
-    store: TableStore,
-    idle_minutes: int = 30,
-    lateness_hours: int = 8 * 24,
-    files_per_batch: int | None = None,
+    spark: SparkSession, source: str, store: TableStore, idle_minutes: int = 30, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Run the session stream over every file under ``source`` and return the emitted sessions."""
-    idle = idle_minutes * 60
+    """Run the session stream over every new file under ``source`` and return all sessions so far."""
     empty_sessions = spark.createDataFrame([], SESSIONS_DDL).schema
+    no_operators = spark.createDataFrame([], "performer_id bigint")
     store.ensure("logs", LOGS)
     store.ensure("sessions", empty_sessions)
-
-    def emit(watermark: str | None) -> None:
-        logs = store.read("logs", LOGS)
-        emitted = store.read("sessions", empty_sessions)
-        tail = _sessions_of(_open_tail(logs, emitted), idle)
-        if watermark is not None:
-            limit = F.timestamp_add("HOUR", F.lit(-lateness_hours), F.lit(watermark).cast("timestamp_ntz"))
-            tail = tail.filter(F.timestamp_add("SECOND", F.lit(idle), F.col("session_end")) < limit)
-        store.write("sessions", emitted.unionByName(tail))
+    store.ensure("to_refresh", no_operators.schema)
+
+    def refresh(rows: DataFrame) -> None:
+        stored = store.read("logs", LOGS)
+        replaced = stored.join(rows.select("id").distinct(), "id", "left_semi")
+        waiting = store.read("to_refresh", no_operators.schema)
+        touched = store.replace("to_refresh", waiting.union(_operators(rows)).union(_operators(replaced)).distinct())
+        logs = store.replace("logs", upsert(stored, rows), LOGS)
+        changes = logs.filter((F.col("performer_kind") == USER_FEED) & F.col("created_at").isNotNull())
+        fresh = _sessions_of(changes.join(touched, "performer_id", "left_semi"), idle_minutes * 60)
+        kept = store.read("sessions", empty_sessions).join(touched, "performer_id", "left_anti")
+        store.write("sessions", kept.unionByName(fresh))
+        store.write("to_refresh", no_operators)
 
     def handle(batch: DataFrame, _epoch: int) -> None:
         rows = status_change_rows(feed(batch, USER_FEED)).persist()
         try:
-            logs = store.replace("logs", upsert(store.read("logs", LOGS), rows), LOGS)
+            refresh(rows)
         finally:
             rows.unpersist()
-        # The latest change seen so far: one value, the stream's event-time progress.
-        latest = logs.agg(F.max("created_at").cast("string")).first()[0]
-        if latest is not None:
-            emit(latest)
 
     run_until_caught_up(change_stream(spark, source, files_per_batch), handle, f"{store.root}/_checkpoints/sessions")
-    emit(None)
     return store.read("sessions", empty_sessions)
 
 
 def operator_sessions(spark: SparkSession, sf_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Work sessions of each operator, read as a stream and emitted once closed."""
+    """Work sessions of each operator, read as a stream."""
     store = store if store is not None else TableStore.for_session(spark).workspace("operator_sessions")
     return stream_sessions(spark, f"{sf_dir.rstrip('/')}/change_records.parquet", store)

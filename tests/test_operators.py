@@ -19,6 +19,7 @@ from orderlens.operators.change_store import status_change_store
 from orderlens.operators.upsert import upsert
 from orderlens.operators.users import build_users, refresh_users
 from orderlens.schemas import USERS
+from orderlens.sources.answers import is_json
 from orderlens.sources.change_log import quarantine_bad_rows
 from orderlens.sources.directory import failed_user_pages, scan_users
 from orderlens.sources.log_pages import failed_log_pages, page_coverage
@@ -60,6 +61,20 @@ def test_half_up_rounding_and_minutes(spark):
     assert [tuple(r) for r in out] == [(33.33, 0.33, 1), (66.67, 0.67, -1), (0.0, 0.0, 0), (8500.5, 85.01, None)]
 
 
+def test_ratios_lose_no_digit(spark):
+    cases = [("1", 20001, 0.0), ("25003", 50001, 50.0), ("33336", 100003, 33.33), ("1", 800, 0.13), ("-1", 800, -0.13),
+             ("10.01", 3, 333.67), (None, 5, None), ("7", None, None)]
+    df = spark.createDataFrame([(n, d) for n, d, _ in cases], "n string, d long").withColumn("n", F.col("n").cast("decimal(20,2)"))
+    assert [r[0] for r in df.select(ratio_half_up(F.col("n"), F.col("d"), 100)).collect()] == [c[2] for c in cases]
+
+
+def test_only_a_single_json_value_is_json(spark):
+    cases = {'{"a": 1}': True, '{"a": 1}<html>': False, '{"a": 1} {"a": 2}': False, '{"a": 1}, {"a": 2}': False,
+             '{"a": 1, "a": 2}': True, "": False, '{"a": 1': False, "<html>": False}
+    df = spark.createDataFrame([(body,) for body in cases], "body string")
+    assert [r[0] for r in df.select(is_json(F.col("body"))).collect()] == list(cases.values())
+
+
 def test_status_filter_and_last_arrival(spark):
     rows = [
         record("A", "2024-03-01 10:00:00", 1, None, 3, pos=0),

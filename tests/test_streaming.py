@@ -75,25 +75,28 @@ def test_hourly_board_matches_batch(spark):
     assert rows(board) == rows(streaming.board_rows(status_change_store(everything)))
 
 
-def test_sessions_stream_emits_the_batch_sessions(spark):
+def test_sessions_stream_equals_the_batch_sessions_after_every_start(spark):
     from orderlens.operators.sessions import sessions
     from orderlens.streaming.sessions import stream_sessions
 
-    # Made-up work of two operators over three load runs; the last run arrives days later.
-    runs = {
-        1: [record(f"A{i}", f"2024-03-01 09:{10 * i:02d}:00", 1, 10, 4, duration=i, batch=1, pos=i) for i in range(5)],
-        2: [record(f"B{i}", f"2024-03-01 1{i}:00:00", 2, 10, 4, duration=None, batch=2, pos=i) for i in range(4)]
-        + [record("A9", "2024-03-01 09:45:00", 1, 10, 4, duration=7, batch=2, pos=9)],
-        3: [record("C0", "2024-03-05 08:00:00", 1, 4, 3, duration=3, batch=3, pos=0),
-            record("C1", "2024-03-05 08:30:00", 1, 4, 3, duration=None, batch=3, pos=1)],
-    }
+    # Made-up work of two operators. Later runs bring a session that goes on, a row three weeks late that
+    # joins two sessions, a corrected duration, and a change that turns out to be another operator's.
+    runs = [
+        [record("A0", "2024-03-01 09:00:00", 1, 10, 4, duration=5, batch=1, pos=0),
+         record("B0", "2024-03-01 10:00:00", 2, 10, 4, duration=None, batch=1, pos=1)],
+        [record("A1", "2024-03-01 09:10:00", 1, 10, 4, duration=1, batch=2, pos=0),
+         record("A2", "2024-03-01 10:05:00", 1, 10, 4, duration=2, batch=2, pos=1)],
+        [record("C0", "2024-03-22 08:00:00", 1, 4, 3, duration=3, batch=3, pos=0),
+         record("A3", "2024-03-01 09:38:00", 1, 10, 4, duration=7, batch=3, pos=1),
+         record("A0", "2024-03-01 09:00:00", 1, 10, 4, duration=50, batch=3, pos=2),
+         record("B0", "2024-03-01 10:00:00", 1, 10, 4, duration=None, batch=3, pos=3)],
+    ]
     source = tempfile.mkdtemp(prefix="orderlens-sessions-src-")
-    for n in sorted(runs):
-        change_records(spark, runs[n]).coalesce(1).write.parquet(os.path.join(source, f"run={n}"))
     store = TableStore.for_session(spark).workspace("sessions-stream")
-    got = stream_sessions(spark, source + "/*", store, lateness_hours=1, files_per_batch=1)
-    everything = change_records(spark, [r for n in sorted(runs) for r in runs[n]])
-    logs = status_change_store(everything).filter("performer_kind = 'User'")
-    expected = sessions(logs, "performer_id", "created_at", 1800, sum_col="duration")
-    assert rows(got) == rows(expected)
-    assert {r.session_start.day for r in got.collect()} == {1, 5}
+    for n in range(len(runs)):
+        change_records(spark, runs[n]).coalesce(1).write.parquet(os.path.join(source, f"run={n}"))
+        got = stream_sessions(spark, source + "/*", store, files_per_batch=1)
+        so_far = change_records(spark, [r for run in runs[:n + 1] for r in run])
+        logs = status_change_store(so_far).filter("performer_kind = 'User'")
+        assert rows(got) == rows(sessions(logs, "performer_id", "created_at", 1800, sum_col="duration"))
+    assert [(r.performer_id, r.changes, r.talk_seconds) for r in got.orderBy("session_start").collect()] == [(1, 5, 60), (1, 1, 3)]
