@@ -44,8 +44,10 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The mix: each document as often as it is taken, numbered by ``copy`` from 1."""
-    copies = mix_sources(docs).filter("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("copies")
+    copies = mix_sources(docs).filter("copies > 0").select(
+        "doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
+    )
+    return docs.drop("copy").join(copies, "doc_id")
 
 
 STAGES = [

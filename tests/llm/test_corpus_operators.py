@@ -160,7 +160,13 @@ def test_damaged_archives_are_reported():
 
 
 def test_language_model_beats_single_words_on_held_out_texts(spark, docs, nothing):
-    rows = [(i, t, "", "", "") for i, t in enumerate(sentences(5, 400, vocabulary=3_000))]
+    # Made-up texts in which each word narrows down the next one.
+    draw, rows = random.Random(5), []
+    for i in range(400):
+        chain = [draw.randrange(60)]
+        for _ in range(60):
+            chain.append((chain[-1] * 7 + draw.randrange(4)) % 60)
+        rows.append((i, " ".join(f"w{c}" for c in chain), "", "", ""))
     scored = score_texts(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") % 5 == 0)
     held = scored.filter("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert held[0] > held[1]
