@@ -15,11 +15,20 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from orderlens.plans import fetch_audit, loads, models, operator_reports, order_lifecycle, tables
+from orderlens.plans import (
+    backfills,
+    fetch_audit,
+    loads,
+    models,
+    operator_reports,
+    order_lifecycle,
+    publication,
+    tables,
+)
 from orderlens.streaming import loads as streaming
 from orderlens.streaming import sessions as stream_sessions
 
-MODULES = [loads, tables, fetch_audit, operator_reports, order_lifecycle, models, streaming, stream_sessions]
+MODULES = [loads, backfills, publication, tables, fetch_audit, operator_reports, order_lifecycle, models, streaming, stream_sessions]
 
 # Settings for large inputs, applied unless the session already has a value for them.
 CLUSTER_DEFAULTS = {

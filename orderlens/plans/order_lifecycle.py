@@ -20,6 +20,7 @@ from orderlens.operators.kpis import is_approved, is_taken, moves_into
 from orderlens.operators.markov import status_absorption as solve_status_absorption
 from orderlens.operators.sequences import any_before, next_value, previous_non_null
 from orderlens.plans.inputs import Inputs
+from orderlens.sources.store import TableStore
 from orderlens.sources.change_log import flatten_changes
 
 
@@ -256,6 +257,35 @@ def category_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return per_cat.withColumn("share", F.col("items") / F.sum("items").over(Window.partitionBy()))
 
 
+def cross_sell_affinities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which product categories share approved carts, with the share and lift of each ordered pair.
+
+    Carts with the same set of categories are counted first, so pairs are formed once per different set.
+    """
+    categories = F.array_sort(F.array_distinct(F.array_compact("new_category_ids")))
+    sets = (
+        Inputs(spark, sf_dir).store().filter(is_approved()).select(categories.alias("categories"))
+        .filter(F.size("categories") > 0).groupBy("categories").agg(F.count(F.lit(1)).alias("n"))
+    )
+    sets = TableStore.for_session(spark).workspace("scratch").replace("carts", sets)
+    all_carts = F.lit(sets.agg(F.sum("n")).first()[0]).cast("bigint")
+    carts = sets.select(F.explode("categories").alias("category_id"), "n").groupBy("category_id").agg(F.sum("n").alias("carts"))
+    partners = carts.select(F.col("category_id").alias("with_category_id"), F.col("carts").alias("with_carts"))
+    pairs = (
+        sets.select("n", "categories", F.posexplode("categories").alias("place", "first"))
+        .select("n", "first", F.explode(F.expr("slice(categories, place + 2, size(categories))")).alias("second"))
+        .groupBy("first", "second").agg(F.sum("n").alias("carts_together"))
+        .select("carts_together", F.explode(F.array(F.array("first", "second"), F.array("second", "first"))).alias("pair"))
+        .select(F.get("pair", F.lit(0)).alias("category_id"), F.get("pair", F.lit(1)).alias("with_category_id"), "carts_together")
+    )
+    return (
+        pairs.join(carts, "category_id").join(partners, "with_category_id")
+        .withColumn("share", F.col("carts_together") / F.col("carts"))
+        .withColumn("lift", F.col("share") / (F.col("with_carts") / all_carts))
+        .select("category_id", "with_category_id", "carts", "carts_together", "share", "lift")
+    )
+
+
 def approx_top_categories(spark: SparkSession, sf_dir: str, top: int = 10) -> DataFrame:
     """The most frequent product categories in carts over the whole log.
 
