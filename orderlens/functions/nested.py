@@ -6,20 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-_LEADING = 4
-
-
 def responsible_user(user_fields: Column) -> Column:
     """Id named by the first user field that carries a value; null when none does.
 
-    A field whose ``value`` is missing or null is skipped; a null list gives null. Lists are
-    short, so the first few positions are checked with plain (code-generated) element access;
-    only longer lists fall back to a per-element filter.
+    A field whose ``value`` is missing or null is skipped; a null list gives null.
     """
-    values = user_fields["value"]
-    leading = F.coalesce(*[F.get(values, i) for i in range(_LEADING)])
-    named = F.filter(user_fields, lambda f: f["value"].isNotNull())
-    return F.when(F.size(user_fields) <= _LEADING, leading).otherwise(F.get(named, 0)["value"])["id"]
+    return F.get(F.array_compact(user_fields["value"]), 0)["id"]
 
 
 def category_ids(items: Column) -> Column:

@@ -12,7 +12,6 @@ from orderlens.operators.credit import credit_responsible_in_window
 from orderlens.operators.upsert import latest_per_key, upsert
 from orderlens.schemas import LOG_COLUMNS
 from orderlens.sources.change_log import flatten_changes, order_updates, status_changes, well_typed
-from orderlens.sources.store import ensure_checkpoint_dir
 
 
 def in_closed_window_raw(records: DataFrame, start, end) -> DataFrame:
@@ -50,33 +49,3 @@ def status_change_store(records: DataFrame, extra: dict | None = None) -> DataFr
     ``user_id`` is the performer. Identical repeated deliveries give one row.
     """
     return latest_per_key(status_change_rows(records, extra), "id")
-
-
-def load_changes(current: DataFrame, records: DataFrame, performer_kind: str, start, end) -> DataFrame:
-    """Upsert one feed's status changes created in the closed window into ``current``.
-
-    Replaced and inserted rows carry ``user_id = performer_id``; stored ids absent from the
-    batch keep their row, including any earlier credit.
-    """
-    batch = status_change_rows(in_closed_window_raw(feed(records, performer_kind), start, end))
-    # The batch feeds three branches of the upsert (its keys for the anti and semi joins, and
-    # the contenders); checkpoint it once so the change records are scanned once.
-    ensure_checkpoint_dir(records.sparkSession)
-    batch = latest_per_key(batch, "id").checkpoint()
-    return upsert(current.select(*LOG_COLUMNS), batch, "id")
-
-
-def load_user_changes(current: DataFrame, records: DataFrame, start, end) -> DataFrame:
-    """Incremental load of the user feed for a window, with no crediting."""
-    return load_changes(current, records, "User", start, end)
-
-
-def load_trigger_changes(current: DataFrame, records: DataFrame, start, end) -> DataFrame:
-    """Incremental load of the trigger feed, then credit every stored row in ``[start, end)``."""
-    loaded = load_changes(current, records, "OrderTriggerInterface", start, end)
-    return credit_responsible_in_window(loaded, start, end)
-
-
-def combine_feeds(user_rows: DataFrame, trigger_rows: DataFrame) -> DataFrame:
-    """Both feeds write one keyed table: union, then the last arrival per id wins."""
-    return latest_per_key(user_rows.unionByName(trigger_rows), "id")

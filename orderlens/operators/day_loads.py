@@ -14,7 +14,7 @@ from orderlens.operators.change_store import feed, in_closed_window_raw, status_
 from orderlens.operators.credit import credit_responsible_in_window
 from orderlens.operators.upsert import latest_per_key, upsert
 from orderlens.schemas import LOGS
-from orderlens.sources.day_table import DayTable
+from orderlens.sources.day_table import DayTable, day_name
 from orderlens.sources.store import TableStore
 
 
@@ -23,8 +23,9 @@ def change_table(store: TableStore) -> DayTable:
     return DayTable(store, "logs", LOGS)
 
 
-def _days(rows: DataFrame, table: DayTable) -> set[str]:
-    return {row.day for row in rows.select(table.day().alias("day")).distinct().collect()}
+def days_of(rows: DataFrame, moment: str) -> set[str]:
+    """The names of the days on which the timestamps in ``moment`` lie."""
+    return {row.day for row in rows.select(day_name(F.col(moment)).alias("day")).distinct().collect()}
 
 
 def merge_days(
@@ -43,7 +44,7 @@ def merge_days(
         table.write(revise(latest_per_key(batch)))
         return set(table.folders())
     older = table.read().select("id", table.moment).join(batch.select("id").distinct(), "id", "left_semi")
-    before = table.read(_days(older, table) | set(revised_days))
+    before = table.read(days_of(older, table.moment) | set(revised_days))
     columns = F.struct(*table.schema.names)
     old = before.select("id", columns.alias("old"), table.day().alias("old_day"))
     changed = table.store.replace(
@@ -51,7 +52,7 @@ def merge_days(
         revise(upsert(before, batch)).join(old, "id", "left").filter(~F.col("old").eqNullSafe(columns)).drop("old"),
     )
     moved_from = {row.old_day for row in changed.select("old_day").dropna().distinct().collect()}
-    days = _days(changed, table) | moved_from
+    days = days_of(changed, table.moment) | moved_from
     if days:
         unchanged = table.read(days).join(changed.select("id"), "id", "left_anti")
         table.write(unchanged.unionByName(changed.drop("old_day")), days)

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.ids import whole_int
 from orderlens.functions.numbers import floor_div
 from orderlens.operators import quantiles as q
-from orderlens.operators.change_store import status_change_rows
 from orderlens.plans.inputs import Inputs
 from orderlens.sources.change_log import bad_field
 from orderlens.sources.log_pages import delivering_fetches, is_delivering, runs, with_failure
@@ -29,20 +29,18 @@ def batch_load_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     records = inputs.change_records
     is_update = (F.col("action") == "UPDATE") & (F.col("entity") == "Order")
+    status_differs = ~whole_int(F.col("old.status.id")).eqNullSafe(whole_int(F.col("new.status.id")))
     row_counts = records.withColumn("_bad", is_update & bad_field().isNotNull()).groupBy("batch_seq").agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct("record_id").alias("distinct_ids"),
         F.count_if(is_update).alias("order_updates"),
         F.count_if("_bad").alias("set_aside"),
-    )
-    kept = status_change_rows(records).groupBy(F.col("arrival.batch_seq").alias("batch_seq")).agg(
-        F.count(F.lit(1)).alias("status_changes")
+        F.count_if(is_update & ~F.col("_bad") & status_differs).alias("status_changes"),
     )
     zero = F.lit(0).cast("bigint")
     return (
         run_info.join(delivered, "batch_seq", "left")
         .join(row_counts, "batch_seq", "left")
-        .join(kept, "batch_seq", "left")
         .select(
             "batch_seq",
             "feed",
@@ -188,9 +186,7 @@ def window_boundary_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     inputs = Inputs(spark, sf_dir)
     run_info = runs(inputs.log_pages).select("batch_seq", "window_start", "window_end")
     created = F.col("created_at").try_cast("timestamp_ntz")
-    midnight = inputs.change_records.filter(F.col("created_at").endswith(" 00:00:00")).filter(
-        created == F.date_trunc("day", created)
-    )
+    midnight = inputs.change_records.filter(created == F.date_trunc("day", created))
     return (
         midnight.select("record_id", "batch_seq", created.alias("created_at"))
         .join(run_info, "batch_seq")

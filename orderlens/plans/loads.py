@@ -12,19 +12,14 @@ from pyspark.sql import functions as F
 
 from orderlens.config import DEFAULT, TRIGGER_FEED, USER_FEED, KpiConfig
 from orderlens.functions.ids import whole_long
-from orderlens.operators.change_store import (
-    in_closed_window_raw,
-    load_trigger_changes as load_trigger_batch,
-    load_user_changes as load_user_batch,
-    status_change_rows,
-)
-from orderlens.operators.change_store import feed
+from orderlens.operators.change_store import feed, in_closed_window_raw, status_change_rows
 from orderlens.operators.credit import credit_responsible
+from orderlens.operators.day_loads import change_table, load_window
 from orderlens.operators.kpis import leaderboard, operator_kpis
 from orderlens.operators.upsert import latest_per_key
 from orderlens.operators.users import refresh_users as refresh_user_batch
 from orderlens.plans.inputs import Inputs
-from orderlens.schemas import LOG_COLUMNS, LOGS, USERS
+from orderlens.schemas import LOG_COLUMNS, USERS
 from orderlens.sources.directory import failed_user_pages, scan_users
 from orderlens.sources.log_pages import runs
 from orderlens.sources.store import TableStore
@@ -64,7 +59,7 @@ def rebuild_report(
     store = _store(spark, "rebuild_report", store)
     window = in_closed_window_raw(feed(inputs.change_records, USER_FEED), start, end)
     logs = credit_responsible(latest_per_key(status_change_rows(window), "id"))
-    stored = store.replace("logs", logs.select(*LOG_COLUMNS), LOGS)
+    stored = change_table(store).write(logs)
     users = refresh_users_job(spark, inputs.user_pages, store)
     return leaderboard(operator_kpis(stored, users, cfg))
 
@@ -73,11 +68,9 @@ def load_user_changes(
     spark: SparkSession, sf_dir: str, start=DEFAULT_START, end=DEFAULT_END, store: TableStore | None = None
 ) -> DataFrame:
     """Load the user feed for a window into the keyed change table, without crediting."""
-    inputs = Inputs(spark, sf_dir)
-    store = _store(spark, "load_user_changes", store)
-    # An absent table reads as empty; the write below then creates it.
-    current = store.read("logs", LOGS)
-    return store.replace("logs", load_user_batch(current, inputs.change_records, start, end), LOGS)
+    table = change_table(_store(spark, "load_user_changes", store))
+    load_window(table, Inputs(spark, sf_dir).change_records, USER_FEED, start, end)
+    return table.read()
 
 
 def load_trigger_changes(
@@ -87,12 +80,12 @@ def load_trigger_changes(
 
     Without a given store the job starts from the user-feed load of the same window.
     """
-    inputs = Inputs(spark, sf_dir)
     if store is None:
         store = _store(spark, "load_trigger_changes", None)
         load_user_changes(spark, sf_dir, start, end, store)
-    current = store.read("logs", LOGS)
-    return store.replace("logs", load_trigger_batch(current, inputs.change_records, start, end), LOGS)
+    table = change_table(store)
+    load_window(table, Inputs(spark, sf_dir).change_records, TRIGGER_FEED, start, end)
+    return table.read()
 
 
 def refresh_users(spark: SparkSession, sf_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -173,5 +166,5 @@ def replay_load_history(spark: SparkSession, sf_dir: str, store: TableStore | No
     """Replay every recorded load run in batch order and store the final change table."""
     inputs = Inputs(spark, sf_dir)
     store = _store(spark, "replay_load_history", store)
-    return store.replace("logs", replay_history(inputs.change_records, inputs.log_pages), LOGS)
+    return change_table(store).write(replay_history(inputs.change_records, inputs.log_pages))
 

@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.operators.day_loads import change_table
 from orderlens.operators.sequences import number_in_time_order
 from orderlens.operators.users import build_users, user_history as build_user_history
 from orderlens.plans.inputs import Inputs
-from orderlens.schemas import LOGS
 from orderlens.sources import change_log, directory, log_pages
 from orderlens.sources.store import TableStore
 
@@ -27,7 +27,7 @@ def quarantine_bad_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 def status_change_store(spark: SparkSession, sf_dir: str, store: TableStore | None = None) -> DataFrame:
     """One current row per log id for all order status changes, written as a new table version."""
     store = store if store is not None else TableStore.for_session(spark).workspace("status_change_store")
-    return store.replace("logs", Inputs(spark, sf_dir).store(), LOGS)
+    return change_table(store).write(Inputs(spark, sf_dir).store())
 
 
 def credit_responsible(spark: SparkSession, sf_dir: str) -> DataFrame:

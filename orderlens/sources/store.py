@@ -12,7 +12,6 @@ default it is a sub-folder of the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import tempfile
 import time
 import uuid
 from dataclasses import dataclass
@@ -27,9 +26,9 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When it is unset on a local master (tests, a laptop) a private folder is created and set;
-    on a cluster an unset value is an error, because a machine-local folder would lose data when
-    an executor is lost.
+    When it is unset on a local master (tests, a laptop) a new folder under the warehouse is set;
+    on a cluster an unset value is an error, because the warehouse may then be a machine-local
+    folder, which would lose data with its machine.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if root:
@@ -37,7 +36,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running on a cluster")
-    root = tempfile.mkdtemp(prefix="orderlens-")
+    root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints/{uuid.uuid4().hex}"
     spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
     return root

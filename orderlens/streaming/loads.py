@@ -1,7 +1,7 @@
 """Continuous feed loads: change records read as a stream and upserted into the keyed table.
 
 Each micro-batch is merged into the stored table with the same "last arrival wins" upsert the
-batch loaders use, and the result is written as a new table version. The stream's checkpoint
+batch loaders use, and only the days whose rows change are written anew. The stream's checkpoint
 records which input files were consumed. Re-running a micro-batch after a failure re-applies the
 same rows, and the upsert is idempotent, so a restart neither loses nor doubles a row; a row
 that arrives later with a smaller arrival than the stored one never replaces it.
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from orderlens.config import TRIGGER_FEED, USER_FEED
 from orderlens.operators.change_store import feed, status_change_rows
 from orderlens.operators.credit import credit_responsible
+from orderlens.operators.day_loads import change_table, days_of, merge_days
 from orderlens.operators.kpis import is_approved, is_taken
-from orderlens.operators.upsert import upsert
-from orderlens.schemas import CHANGE_RECORDS_DDL, LOG_COLUMNS, LOGS
+from orderlens.schemas import CHANGE_RECORDS_DDL
 from orderlens.sources.store import TableStore, hadoop_fs
 
 BOARD_DDL = "hour_start timestamp_ntz, performer_kind string, changes bigint, taken bigint, approved bigint"
@@ -63,21 +63,18 @@ def stream_feed(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Upsert one feed's status changes from every file under ``source`` into ``store``'s table."""
-    store.ensure("logs", LOGS)
+    table = change_table(store)
 
     def handle(batch: DataFrame, _epoch: int) -> None:
         # The micro-batch is read by several branches of the upsert; keep it for this batch only.
         rows = status_change_rows(feed(batch, performer_kind)).persist()
         try:
-            merged = upsert(store.read("logs", LOGS), rows)
-            if credit:
-                merged = credit_responsible(merged)
-            store.write("logs", merged.select(*LOG_COLUMNS))
+            merge_days(table, rows, credit_responsible if credit else lambda logs: logs)
         finally:
             rows.unpersist()
 
     run_until_caught_up(change_stream(spark, source, files_per_batch), handle, f"{store.root}/_checkpoints/{performer_kind}")
-    return store.read("logs", LOGS)
+    return table.read()
 
 
 def stream_user_changes(spark: SparkSession, sf_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -114,7 +111,7 @@ def stream_hourly_board(
     hours of the incoming rows and of the stored rows they replace. Late rows and replays land in
     the hour of their ``created_at``, and each id counts once, with its last arrival's values.
     """
-    store.ensure("logs", LOGS)
+    table = change_table(store)
     store.ensure("board", spark.createDataFrame([], BOARD_DDL).schema)
     no_hours = spark.createDataFrame([], "hour_start timestamp_ntz")
     store.ensure("to_refresh", no_hours.schema)
@@ -127,13 +124,13 @@ def stream_hourly_board(
             rows.unpersist()
 
     def update_board(rows: DataFrame) -> None:
-        current = store.read("logs", LOGS)
-        replaced = current.join(rows.select("id").distinct(), "id", "left_semi")
+        replaced = table.read().join(rows.select("id").distinct(), "id", "left_semi")
         # Stored before the keyed table changes and cleared at the end, so a stop in between loses no hour.
         waiting = store.read("to_refresh", no_hours.schema)
         touched = waiting.union(rows.select(_hour())).union(replaced.select(_hour())).distinct()
         hours = store.replace("to_refresh", touched)
-        logs = store.replace("logs", upsert(current, rows), LOGS)
+        merge_days(table, rows)
+        logs = table.read(days_of(hours, "hour_start"))
         fresh = board_rows(logs.join(hours, _hour().eqNullSafe(hours["hour_start"]), "left_semi"))
         board = store.read("board", spark.createDataFrame([], BOARD_DDL).schema)
         kept = board.join(hours, board["hour_start"].eqNullSafe(hours["hour_start"]), "left_anti")

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from orderlens.config import USER_FEED
 from orderlens.operators.change_store import feed, status_change_rows
+from orderlens.operators.day_loads import change_table, merge_days
 from orderlens.operators.sessions import sessions
-from orderlens.operators.upsert import upsert
-from orderlens.schemas import LOGS
 from orderlens.sources.store import TableStore
 from orderlens.streaming.loads import change_stream, run_until_caught_up
 
@@ -49,17 +48,16 @@ def stream_sessions(
     """Run the session stream over every new file under ``source`` and return all sessions so far."""
     empty_sessions = spark.createDataFrame([], SESSIONS_DDL).schema
     no_operators = spark.createDataFrame([], "performer_id bigint")
-    store.ensure("logs", LOGS)
+    table = change_table(store)
     store.ensure("sessions", empty_sessions)
     store.ensure("to_refresh", no_operators.schema)
 
     def refresh(rows: DataFrame) -> None:
-        stored = store.read("logs", LOGS)
-        replaced = stored.join(rows.select("id").distinct(), "id", "left_semi")
+        replaced = table.read().join(rows.select("id").distinct(), "id", "left_semi")
         waiting = store.read("to_refresh", no_operators.schema)
         touched = store.replace("to_refresh", waiting.union(_operators(rows)).union(_operators(replaced)).distinct())
-        logs = store.replace("logs", upsert(stored, rows), LOGS)
-        changes = logs.filter((F.col("performer_kind") == USER_FEED) & F.col("created_at").isNotNull())
+        merge_days(table, rows)
+        changes = table.read().filter((F.col("performer_kind") == USER_FEED) & F.col("created_at").isNotNull())
         fresh = _sessions_of(changes.join(touched, "performer_id", "left_semi"), idle_minutes * 60)
         kept = store.read("sessions", empty_sessions).join(touched, "performer_id", "left_anti")
         store.write("sessions", kept.unionByName(fresh))
