@@ -147,7 +147,11 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 
 
 def read_archives(archives: DataFrame, folder: str, with_payload: bool = True) -> DataFrame:
-    """The records of the archives listed in ``archives`` (column path), each archive read by one task."""
+    """The records of the archives listed in ``archives`` (column path), each archive read by one task.
+
+    The stated number of partitions keeps Spark from merging the tasks, whose input is only a short path.
+    """
+    tasks = max(1, archives.count())
     payload = ["payload"] if with_payload else []
     columns = ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", *payload]
     batch_rows = 256
@@ -166,7 +170,7 @@ def read_archives(archives: DataFrame, folder: str, with_payload: bool = True) -
                     yield _frame(rows, columns)
 
     schema = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
-    return archives.select("path").repartition("path").mapInPandas(read, schema + ", payload binary" * with_payload)
+    return archives.select("path").repartitionByRange(tasks, "path").mapInPandas(read, schema + ", payload binary" * with_payload)
 
 
 def _frame(rows: list[list], columns: list[str]) -> pd.DataFrame:
