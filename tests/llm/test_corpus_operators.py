@@ -174,6 +174,22 @@ def test_language_model_beats_single_words_on_held_out_texts(spark, docs, nothin
     assert score_texts(nothing, F.lit(False)).count() == 0
 
 
+def test_language_model_knows_word_order_in_a_large_vocabulary(spark):
+    # Made-up texts over 2,000 words, each followed by one of two; the last 50 are others' words in random order.
+    draw, texts = random.Random(6), []
+    for _ in range(500):
+        chain = [draw.randrange(2_000)]
+        for _ in range(80):
+            chain.append((chain[-1] * 7 + draw.randrange(2)) % 2_000)
+        texts.append([f"w{c}" for c in chain])
+    shuffled = [draw.sample(t, len(t)) for t in texts[:50]]
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts + shuffled)], "doc_id long, text string")
+    scores = {r.doc_id: r.score / r.n_tokens for r in score_texts(frame, (F.col("doc_id") < 50) | (F.col("doc_id") >= 500)).collect()}
+    assert all(scores[i] > scores[500 + i] + 1 for i in range(50))
+    # The right model gives each next word about half; a tenth is far from it.
+    assert all(scores[i] > -1 for i in range(50))
+
+
 def test_quality_and_toxicity_on_held_out_texts(spark, nothing):
     good = sentences(7, 600)
     # Made-up junk and insults, each on a third of the texts.
