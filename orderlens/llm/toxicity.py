@@ -11,10 +11,10 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +23,8 @@ from orderlens.llm.decontamination import plain_words
 
 # In bytes of UTF-8.
 PATTERN_LENGTHS = (4, 5, 6, 7, 8)
+# Odd factors, each of which puts 64-bit hashes in another order.
+RUN_ORDERS = np.random.default_rng(0).integers(0, 1 << 63, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def cues(text: str | None) -> set[bytes]:
@@ -32,9 +34,16 @@ def cues(text: str | None) -> set[bytes]:
 
 
 def _copy_group(texts: pd.Series) -> pd.Series:
-    """The smallest hash among a text's three-word runs, which near copies mostly share."""
-    found = (plain_words(t) for t in texts)
-    return pd.Series([min((crc32(b" ".join(run)) for run in zip(w, w[1:], w[2:])), default=-1) for w in found], dtype="int64")
+    """The smallest of a text's three-word runs in each of several orders; only near copies share them all.
+
+    A text of fewer words is a single run.
+    """
+    groups = []
+    for found in map(plain_words, texts):
+        runs = [b" ".join(run) for run in zip(found, found[1:], found[2:])] or [b" ".join(found)]
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, runs), dtype=np.uint64)
+        groups.append(b"".join((hashes * order).min().tobytes() for order in RUN_ORDERS))
+    return pd.Series(groups, dtype=object)
 
 
 def without_repeats(found: list[bytes]) -> list[bytes]:
@@ -140,7 +149,7 @@ def fit_toxicity(
     sample = labels.select("doc_id", "toxic").dropna().dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id")).limit(max_labelled)
     labelled = written(
         texts.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
-        .withColumn("copies", F.pandas_udf(_copy_group, "long")("text")).dropDuplicates(["copies", "toxic"]),
+        .withColumn("copies", F.pandas_udf(_copy_group, "binary")("text")).dropDuplicates(["copies", "toxic"]),
         "labelled_texts",
     )
     toxic, known = labelled.agg(F.sum("toxic"), F.count("toxic")).first()

@@ -8,6 +8,7 @@ import os
 import random
 from itertools import combinations
 
+import pandas as pd
 import pytest
 import sentencepiece
 import xxhash
@@ -21,7 +22,7 @@ from orderlens.llm.resampling import resample_by_labels
 from orderlens.llm.simhash import near_duplicates
 from orderlens.llm.suffix_dedup import remove_repeats
 from orderlens.llm.token_counts import count_tokens
-from orderlens.llm.toxicity import fit_toxicity, score_toxicity
+from orderlens.llm.toxicity import _copy_group, fit_toxicity, score_toxicity
 from orderlens.llm.warc import ArchiveError, read_archives, read_records, record_bytes, write_archives
 
 SCHEMA = "doc_id long, text string, source string, fingerprint string, copies string"
@@ -190,6 +191,13 @@ def test_language_model_knows_word_order_in_a_large_vocabulary(spark):
     assert all(scores[i] > -1 for i in range(50))
 
 
+def test_only_copies_count_once_in_learning_toxicity():
+    # Made-up texts that share one phrase and nothing else, and short ones.
+    different = [" ".join(["one common phrase", *(f"w{i}x{j}" for j in range(20))]) for i in range(200)] + ["", "a", "b", "a b"]
+    assert _copy_group(pd.Series(different)).nunique() == len(different)
+    assert _copy_group(pd.Series([different[0], different[0].replace(" ", "  ")])).nunique() == 1
+
+
 def test_quality_and_toxicity_on_held_out_texts(spark, nothing):
     good = sentences(7, 600)
     # Made-up junk and insults, each on a third of the texts.
