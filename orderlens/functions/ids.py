@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A whole number: optional sign, ASCII digits, nothing else (no blanks, no decimal point).
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
 
 def _whole(text: Column, type_name: str) -> Column:

@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Only double quotes and plain numbers are JSON; Spark's reader is more lenient by default.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def is_json(body: Column) -> Column:
     """True when the text is one JSON value and nothing else; an object may repeat a key.
 
-    Read as the content of a list, text after the value makes the list invalid or longer.
+    The text is read inside a list and inside an object. Text after the value spoils at least one of them:
+    what closes the list early does not close the object.
     """
-    values = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
-    return F.coalesce(F.size(values) == 1, F.lit(False))
+    in_list = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT_JSON)
+    in_object = F.from_json(F.concat(F.lit('{"value":'), body, F.lit("}")), "value string, _corrupt_record string", STRICT_JSON)
+    return F.coalesce((F.size(in_list) == 1) & in_object["_corrupt_record"].isNull(), F.lit(False))
 
 
 def has_errors_member(body: Column) -> Column:
