@@ -47,7 +47,7 @@ def user_history(scanned: DataFrame) -> DataFrame:
     rows a run delivers.
     """
     typed = scanned.withColumn("uid", whole_long(F.col("id"))).filter(F.col("uid").isNotNull())
-    run_start = typed.groupBy("batch_seq").agg(F.min("fetched_at").alias("run_started"))
+    run_start = scanned.groupBy("batch_seq").agg(F.min("fetched_at").alias("run_started"))
     per_run = latest_per_key(
         typed, ["uid", "batch_seq"], [F.col("page_number").desc(), F.col("pos").desc()]
     ).join(run_start, "batch_seq")

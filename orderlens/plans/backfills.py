@@ -75,5 +75,5 @@ def load_window_backfill(
         change_table(store).write(status_change_store(daily_run_records(inputs.change_records, inputs.log_pages)))
     table = change_table(store)
     end = to_date_value(last_day) + dt.timedelta(days=1)
-    days = load_window(table, inputs.change_records, performer_kind, first_day, end)
+    days = load_window(table, inputs.change_records, performer_kind, first_day, end).days
     return table.read().withColumn("rewritten", table.day().isin(sorted(days)))

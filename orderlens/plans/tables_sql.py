@@ -106,7 +106,7 @@ USER_HISTORY_SQL = with_base("""
 WITH s AS (
   SELECT *, CASE WHEN regexp_full_match(id, '[+-]?[0-9]+') THEN TRY_CAST(id AS BIGINT) END AS uid FROM scanned
 ),
-runs AS (SELECT batch_seq, min(fetched_at) AS run_start FROM s WHERE uid IS NOT NULL GROUP BY batch_seq),
+runs AS (SELECT batch_seq, min(fetched_at) AS run_start FROM s GROUP BY batch_seq),
 per_run AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY uid, batch_seq ORDER BY page_number DESC, pos DESC) AS rn

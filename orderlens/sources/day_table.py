@@ -1,13 +1,19 @@
 """A stored table in which every day has its own folder, so a load rewrites only the days it changes.
 
 New files go to a new folder each time. A small manifest, written last, names the current folder of
-every day; until it is complete, readers see the table as it was. One writer per table is assumed.
+every day; until it is complete, readers see the table as it was. Each manifest is one version of the
+table. One writer per table is assumed.
+
+The manifest also holds the first and last key of each day. Keys that grow with time, like log ids, then
+tell which few days can hold a given row, without a look at the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import dataclass
+import json
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +21,19 @@ from pyspark.sql import types as T
 
 from orderlens.sources.store import TableStore, hadoop_fs
 
-MANIFEST_DDL = "day string, folder string"
 UNDATED = "undated"
 
 
+class Span(NamedTuple):
+    """The first and last key of some rows as (length, text), which orders numbers by size; None without keys."""
+
+    first: tuple[int, str] | None
+    last: tuple[int, str] | None
+
+    def meets(self, other: Span) -> bool:
+        return None not in (self.first, other.first) and self.first <= other.last and other.first <= self.last
+
+
 def day_name(moment: Column) -> Column:
     """The day of a timestamp as text; rows without one share a day of their own."""
     return F.coalesce(F.to_date(moment).cast("string"), F.lit(UNDATED))
@@ -32,31 +47,81 @@ class DayTable:
     name: str
     schema: T.StructType
     moment: str = "created_at"
+    key: str = "id"
+    # Manifests read so far; a written version never changes.
+    seen: dict[str, dict[str, tuple[str, Span]]] = field(default_factory=dict, repr=False, compare=False)
 
     def day(self) -> Column:
         return day_name(F.col(self.moment))
 
+    def manifest(self, version: str | None = None) -> dict[str, tuple[str, Span]]:
+        """The folder and the span of keys of each day, in the newest version or the given one."""
+        path = version or self.store.latest_path(f"{self.name}_days")
+        if path is None:
+            return {}
+        if path not in self.seen:
+            days = json.loads(self.store.read_note(path))
+            self.seen[path] = {day: (folder, _span(first, last)) for day, (folder, first, last) in days.items()}
+        return self.seen[path]
+
     def folders(self) -> dict[str, str]:
         """The current folder of each day."""
-        manifest = self.store.read(f"{self.name}_days")
-        return {} if manifest is None else {row.day: row.folder for row in manifest.collect()}
+        return {day: folder for day, (folder, _) in self.manifest().items()}
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
+    def versions(self) -> list[str]:
+        """The table's versions that can be read, oldest first."""
+        return self.store.versions(f"{self.name}_days")
+
+    def read(self, days: Collection[str] | None = None, version: str | None = None) -> DataFrame:
         """The rows of the given days, or of all."""
-        folders = [f for d, f in sorted(self.folders().items()) if days is None or d in days]
+        folders = [f for d, (f, _) in sorted(self.manifest(version).items()) if days is None or d in days]
         if not folders:
             return self.store.spark.createDataFrame([], self.schema)
         return self.store.spark.read.schema(self.schema).parquet(*folders)
 
+    def spans(self, rows: DataFrame) -> dict[str, Span]:
+        """The days of ``rows`` with the span of keys on each."""
+        key = F.col(self.key).cast("string")
+        sized = F.when(key.isNotNull(), F.struct(F.length(key).alias("size"), key.alias("key")))
+        by_day = rows.groupBy(self.day().alias("day")).agg(F.min(sized).alias("first"), F.max(sized).alias("last"))
+        return {row.day: _span(row.first, row.last) for row in by_day.collect()}
+
+    def days_that_may_hold(self, spans: Iterable[Span]) -> set[str]:
+        """Stored days with keys in any of ``spans``; no other day holds one of these keys."""
+        wanted = list(spans)
+        return {day for day, (_, span) in self.manifest().items() if any(span.meets(w) for w in wanted)}
+
     def write(self, rows: DataFrame, days: Collection[str] | None = None) -> DataFrame:
-        """Replace the given days, or all, by ``rows``, and return the whole table."""
-        spark = self.store.spark
-        by_day = rows.select(*self.schema.names, self.day().alias("day")).hint("rebalance", F.col("day"))
-        path = self.store.write(f"{self.name}_files", by_day, ["day"])
-        fs, folder = hadoop_fs(spark, path)
-        found = [status.getPath() for status in fs.listStatus(folder) if status.isDirectory()]
-        written = {p.getName().removeprefix("day="): p.toString() for p in found}
-        kept = {} if days is None else {d: f for d, f in self.folders().items() if d not in days}
-        manifest = spark.createDataFrame(sorted((kept | written).items()), MANIFEST_DDL)
-        self.store.write(f"{self.name}_days", manifest.coalesce(1))
+        """Replace the given days, or all, by ``rows``, and return the whole table. Without days, only a version
+        like the last one is added."""
+        kept = {} if days is None else {d: entry for d, entry in self.manifest().items() if d not in days}
+        if days is None or days:
+            by_day = rows.select(*self.schema.names, self.day().alias("day")).hint("rebalance", F.col("day"))
+            path = self.store.write(f"{self.name}_files", by_day, ["day"])
+            fs, folder = hadoop_fs(self.store.spark, path)
+            found = [status.getPath() for status in fs.listStatus(folder) if status.isDirectory()]
+            if found:
+                spans = self.spans(self.store.spark.read.schema(self.schema).parquet(path))
+                for entry in found:
+                    day = entry.getName().removeprefix("day=")
+                    kept[day] = entry.toString(), spans[day]
+        entries = {day: (folder, *span) for day, (folder, span) in sorted(kept.items())}
+        self.store.write_note(f"{self.name}_days", json.dumps(entries, ensure_ascii=False))
         return self.read()
+
+    def retire(self, keep: int = 1) -> None:
+        """Retire all but the newest ``keep`` versions that this store object wrote, and delete the files that no
+        remaining version needs. ``keep`` is 1 or more. Remaining versions read as before."""
+        if keep < 1:
+            raise ValueError("at least one version stays")
+        self.store.retire(f"{self.name}_days", keep)
+        needed = {folder for version in self.versions() for folder, _ in self.manifest(version).values()}
+        for path in filter(self.store.wrote, self.store.versions(f"{self.name}_files")):
+            fs, files = hadoop_fs(self.store.spark, path)
+            days = [s.getPath().toString() for s in fs.listStatus(files) if s.isDirectory()]
+            for folder in [path] if needed.isdisjoint(days) else set(days) - needed:
+                self.store.delete(folder)
+
+
+def _span(first, last) -> Span:
+    return Span(first and tuple(first), last and tuple(last))

@@ -4,7 +4,8 @@ Parquet has no UPDATE or MERGE, and a query cannot overwrite the files it reads.
 of a table lands in a new version folder ``<root>/<table>/v=<millis>-<uuid>``; readers take the
 newest version that carries Spark's ``_SUCCESS`` marker. A failed or lost job leaves at most an
 unmarked folder that no reader ever picks, so a retried job is safe. One writer per table is
-assumed. Nothing is ever deleted here.
+assumed. Superseded versions stay until :meth:`TableStore.retire` deletes them, which it does only for
+versions that the same store object wrote.
 
 The root must be a folder every executor can reach (HDFS, object storage, a shared mount). By
 default it is a sub-folder of the session's ``spark.checkpoint.dir``.
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -57,12 +58,19 @@ def hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def _plain_path(path: str) -> str:
+    """The path without its scheme and repeated slashes, with one slash at the end, to compare folders."""
+    return "/" + "/".join(part for part in path.split(":", 1)[-1].split("/") if part) + "/"
+
+
 @dataclass
 class TableStore:
     """A folder of versioned tables."""
 
     spark: SparkSession
     root: str
+    # Folders written through this object; nothing else is ever deleted.
+    written: set[str] = field(default_factory=set, repr=False, compare=False)
 
     @classmethod
     def for_session(cls, spark: SparkSession) -> TableStore:
@@ -96,15 +104,63 @@ class TableStore:
         found = self.versions(table)
         return found[-1] if found else None
 
+    def _new_version(self, table: str) -> str:
+        return f"{self.table_dir(table)}/v={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Store ``df`` as the newest version of ``table`` and return that version's folder."""
-        path = f"{self.table_dir(table)}/v={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        path = self._new_version(table)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self.written.add(path)
         return path
 
+    def write_note(self, table: str, text: str) -> str:
+        """Store a small text as the newest version of ``table``, without a Spark job; returns its folder."""
+        path = self._new_version(table)
+        for name, content in (("note", text), ("_SUCCESS", "")):
+            fs, file = hadoop_fs(self.spark, f"{path}/{name}")
+            out = fs.create(file)
+            out.write(bytearray(content.encode("utf-8")))
+            out.close()
+        self.written.add(path)
+        return path
+
+    def read_note(self, version: str | None) -> str | None:
+        """The text in a version folder that :meth:`write_note` returned; None for no folder."""
+        if version is None:
+            return None
+        fs, file = hadoop_fs(self.spark, f"{version}/note")
+        stream = fs.open(file)
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def wrote(self, folder: str) -> bool:
+        """Whether this object wrote ``folder`` or the version that holds it."""
+        return any(_plain_path(folder).startswith(_plain_path(path)) for path in self.written)
+
+    def delete(self, folder: str) -> None:
+        """Delete a folder that this object wrote."""
+        if not self.wrote(folder):
+            raise ValueError(f"not written by this store object: {folder}")
+        fs, path = hadoop_fs(self.spark, folder)
+        fs.delete(path, True)
+
+    def retire(self, table: str, keep: int = 1) -> list[str]:
+        """Delete all but the newest ``keep`` versions of ``table`` that this object wrote; returns their folders.
+
+        ``keep`` is 0 or more. Frames over a deleted version can no longer be computed.
+        """
+        found = self.versions(table)
+        retired = [path for path in found[:len(found) - keep] if self.wrote(path)] if keep < len(found) else []
+        for path in retired:
+            self.delete(path)
+        return retired
+
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
         """Newest version of ``table``; an empty frame of ``schema`` if there is none yet."""
         path = self.latest_path(table)

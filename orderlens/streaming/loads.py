@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from orderlens.config import TRIGGER_FEED, USER_FEED
 from orderlens.operators.change_store import feed, status_change_rows
 from orderlens.operators.credit import credit_responsible
-from orderlens.operators.day_loads import change_table, days_of, merge_days
+from orderlens.operators.day_loads import ChangeFeed, both_sides, change_table, days_of, merge_days
 from orderlens.operators.kpis import is_approved, is_taken
 from orderlens.schemas import CHANGE_RECORDS_DDL
+from orderlens.sources.day_table import DayTable
 from orderlens.sources.store import TableStore, hadoop_fs
 
+# Versions of a table that a stream leaves for readers that have begun; it deletes older ones that it wrote.
+VERSIONS_KEPT = 3
+
 BOARD_DDL = "hour_start timestamp_ntz, performer_kind string, changes bigint, taken bigint, approved bigint"
 
 
@@ -72,6 +76,8 @@ def stream_feed(
             merge_days(table, rows, credit_responsible if credit else lambda logs: logs)
         finally:
             rows.unpersist()
+        store.retire(f"{table.name}_changes")
+        table.retire(keep=VERSIONS_KEPT)
 
     run_until_caught_up(change_stream(spark, source, files_per_batch), handle, f"{store.root}/_checkpoints/{performer_kind}")
     return table.read()
@@ -108,37 +114,32 @@ def stream_hourly_board(
     """Keep an hourly board of both feeds current as records arrive.
 
     Each micro-batch upserts the keyed table, then recomputes only the hours it touched: the
-    hours of the incoming rows and of the stored rows they replace. Late rows and replays land in
+    hours of the changed rows and of the stored rows they replace. Late rows and replays land in
     the hour of their ``created_at``, and each id counts once, with its last arrival's values.
+    The board is stored by day, and only the days of these hours are read and written.
     """
     table = change_table(store)
-    store.ensure("board", spark.createDataFrame([], BOARD_DDL).schema)
-    no_hours = spark.createDataFrame([], "hour_start timestamp_ntz")
-    store.ensure("to_refresh", no_hours.schema)
+    board = DayTable(store, "board", spark.createDataFrame([], BOARD_DDL).schema, "hour_start", "performer_kind")
+    feed_of_changes = ChangeFeed(table, "board")
 
     def handle(batch: DataFrame, _epoch: int) -> None:
         rows = status_change_rows(batch).persist()
         try:
-            update_board(rows)
+            merge_days(table, rows)
         finally:
             rows.unpersist()
-
-    def update_board(rows: DataFrame) -> None:
-        replaced = table.read().join(rows.select("id").distinct(), "id", "left_semi")
-        # Stored before the keyed table changes and cleared at the end, so a stop in between loses no hour.
-        waiting = store.read("to_refresh", no_hours.schema)
-        touched = waiting.union(rows.select(_hour())).union(replaced.select(_hour())).distinct()
-        hours = store.replace("to_refresh", touched)
-        merge_days(table, rows)
-        logs = table.read(days_of(hours, "hour_start"))
-        fresh = board_rows(logs.join(hours, _hour().eqNullSafe(hours["hour_start"]), "left_semi"))
-        board = store.read("board", spark.createDataFrame([], BOARD_DDL).schema)
-        kept = board.join(hours, board["hour_start"].eqNullSafe(hours["hour_start"]), "left_anti")
-        store.write("board", kept.unionByName(fresh))
-        store.write("to_refresh", no_hours)
+        hours = both_sides(feed_of_changes.pending(), _hour().alias("hour"))
+        days = days_of(hours, "hour")
+        if days:
+            fresh = board_rows(table.read(days).join(hours, _hour().eqNullSafe(F.col("hour")), "left_semi"))
+            kept = board.read(days).join(hours, F.col("hour_start").eqNullSafe(F.col("hour")), "left_anti")
+            board.write(kept.unionByName(fresh), days)
+        feed_of_changes.done()
+        table.retire(keep=VERSIONS_KEPT)
+        board.retire(keep=VERSIONS_KEPT)
 
     run_until_caught_up(change_stream(spark, source, files_per_batch), handle, f"{store.root}/_checkpoints/board")
-    return store.read("board", spark.createDataFrame([], BOARD_DDL).schema)
+    return board.read()
 
 
 def hourly_kpi_stream(spark: SparkSession, sf_dir: str, store: TableStore | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -77,7 +78,7 @@ def test_hourly_board_matches_batch(spark):
 
 def test_sessions_stream_equals_the_batch_sessions_after_every_start(spark):
     from orderlens.operators.sessions import sessions
-    from orderlens.streaming.sessions import stream_sessions
+    from orderlens.streaming.sessions import closed_sessions, stream_sessions
 
     # Made-up work of two operators. Later runs bring a session that goes on, a row three weeks late that
     # joins two sessions, a corrected duration, and a change that turns out to be another operator's.
@@ -100,3 +101,17 @@ def test_sessions_stream_equals_the_batch_sessions_after_every_start(spark):
         logs = status_change_store(so_far).filter("performer_kind = 'User'")
         assert rows(got) == rows(sessions(logs, "performer_id", "created_at", 1800, sum_col="duration"))
     assert [(r.performer_id, r.changes, r.talk_seconds) for r in got.orderBy("session_start").collect()] == [(1, 5, 60), (1, 1, 3)]
+
+    def at(text):
+        return dt.datetime.fromisoformat(f"2024-03-{text}:00")
+
+    emitted = closed_sessions(spark, store).orderBy("emission", "session_start").collect()
+    assert [(r.performer_id, r.session_start, r.session_end, r.changes, r.kind) for r in emitted] == [
+        # Over once a record of 10:00 had arrived; late ones then prolonged it and joined it with the next one.
+        (1, at("01 09:00"), at("01 09:00"), 1, "closed"),
+        (1, at("01 09:00"), at("01 09:10"), 2, "corrected"),
+        (1, at("01 09:00"), at("01 10:05"), 5, "corrected"),
+    ]
+    # Starting again without new files emits nothing.
+    stream_sessions(spark, source + "/*", store, files_per_batch=1)
+    assert closed_sessions(spark, store).count() == 3
