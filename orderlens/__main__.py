@@ -22,13 +22,14 @@ from orderlens.plans import (
     models,
     operator_reports,
     order_lifecycle,
+    outcomes,
     publication,
     tables,
 )
 from orderlens.streaming import loads as streaming
 from orderlens.streaming import sessions as stream_sessions
 
-MODULES = [loads, backfills, publication, tables, fetch_audit, operator_reports, order_lifecycle, models, streaming, stream_sessions]
+MODULES = [loads, backfills, publication, tables, fetch_audit, operator_reports, order_lifecycle, outcomes, models, streaming, stream_sessions]
 
 # Settings for large inputs, applied unless the session already has a value for them.
 CLUSTER_DEFAULTS = {

@@ -77,3 +77,28 @@ def load_window_backfill(
     end = to_date_value(last_day) + dt.timedelta(days=1)
     days = load_window(table, inputs.change_records, performer_kind, first_day, end).days
     return table.read().withColumn("rewritten", table.day().isin(sorted(days)))
+
+
+def retire_table_versions(
+    spark: SparkSession, sf_dir: str, first_day="2024-09-12", last_day="2024-09-18", keep: int = 1, store: TableStore | None = None
+) -> DataFrame:
+    """Load a range of days one by one and keep only the newest versions of the table; lists all versions.
+
+    Each load adds a version. Retired ones can no longer be read, and files that only they used are deleted.
+    Only versions written by the given store object are retired.
+    """
+    store = store if store is not None else TableStore.for_session(spark).workspace("retire_table_versions")
+    table = change_table(store)
+    records = Inputs(spark, sf_dir).change_records
+    day, last = to_date_value(first_day), to_date_value(last_day)
+    loads = []
+    while day <= last:
+        load_window(table, records, USER_FEED, day, day + dt.timedelta(days=1))
+        loads.append((len(loads) + 1, day, table.read().count(), table.versions()[-1]))
+        day += dt.timedelta(days=1)
+    for scratch in ("logs_changes", "logs_incoming"):
+        store.retire(scratch, keep=0)
+    table.retire(keep)
+    left = set(table.versions())
+    rows = [(number, day, count, version in left) for number, day, count, version in loads]
+    return spark.createDataFrame(rows, "version int, day date, rows bigint, kept boolean")

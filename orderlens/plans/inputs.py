@@ -17,7 +17,7 @@ from orderlens.sources.store import TableStore
 
 @dataclass
 class Inputs:
-    """The three tables a loader receives, read from ``<base>/<name>.parquet``."""
+    """The tables a loader receives, read from ``<base>/<name>.parquet``."""
 
     spark: SparkSession
     base: str
@@ -33,6 +33,10 @@ class Inputs:
     def log_pages(self) -> DataFrame:
         return self.table("log_pages")
 
+    @cached_property
+    def log_answers(self) -> DataFrame:
+        return self.table("log_answers")
+
     @cached_property
     def user_pages(self) -> DataFrame:
         return self.table("user_pages")

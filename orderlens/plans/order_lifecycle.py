@@ -170,15 +170,24 @@ def order_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     return totals.select(F.inline(stages)).select(F.col("stage_no").cast("int"), "stage", "orders")
 
 
+def first_takes(credited: DataFrame) -> DataFrame:
+    """Each order's first orders-taken change: when, its id, by whom and from which status."""
+    taken = credited.filter(F.col("order_id").isNotNull() & is_taken())
+    first = F.min(F.struct("created_at", "id", "user_id", "old_status_id")).alias("_t")
+    return taken.groupBy("order_id").agg(first).select(
+        "order_id",
+        F.col("_t.created_at").alias("taken_at"),
+        F.col("_t.id").alias("take_id"),
+        F.col("_t.user_id").alias("taken_by"),
+        F.col("_t.old_status_id").alias("taken_from"),
+    )
+
+
 def _takes(inputs: Inputs, credited: DataFrame) -> DataFrame:
     """Per order: when it first appeared (any order record) and its first orders-taken change."""
     flat = flatten_changes(inputs.change_records.filter(F.col("entity") == "Order"))
     starts = flat.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.min("created_at").alias("started_at"))
-    taken = credited.filter(F.col("order_id").isNotNull() & is_taken())
-    first_take = taken.groupBy("order_id").agg(F.min(F.struct("created_at", "id", "user_id")).alias("_t")).select(
-        "order_id", F.col("_t.created_at").alias("taken_at"), F.col("_t.user_id").alias("taken_by")
-    )
-    return first_take.join(starts, "order_id", "left")
+    return first_takes(credited).join(starts, "order_id", "left")
 
 
 def first_response_time(spark: SparkSession, sf_dir: str) -> DataFrame:

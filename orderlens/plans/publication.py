@@ -13,6 +13,7 @@ from orderlens.operators.kpis import kpi_ratios, kpi_totals
 from orderlens.plans.inputs import Inputs
 from orderlens.plans.operator_reports import daily_operator_kpis
 from orderlens.sources.daily_export import read_daily_reports, write_daily_reports
+from orderlens.sources.export import logs_table
 from orderlens.sources.log_pages import delivering_fetches
 from orderlens.sources.store import TableStore
 
@@ -25,6 +26,14 @@ def operator_day_report_export(spark: SparkSession, sf_dir: str, path: str | Non
     return read_daily_reports(spark, write_daily_reports(daily_operator_kpis(spark, sf_dir), path))
 
 
+def logs_table_export(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
+    """Write the credited change table as Parquet in the layout of the first logs table, and return what was written."""
+    path = path or f"{TableStore.for_session(spark).workspace('logs_table').root}/logs"
+    exported = logs_table(Inputs(spark, sf_dir).credited())
+    exported.write.parquet(path)
+    return spark.read.schema(exported.schema).parquet(path)
+
+
 def report_restatements(spark: SparkSession, sf_dir: str, published_hour: int = 3) -> DataFrame:
     """Operator days whose figures differ from those published at ``published_hour`` after the day ended.
 

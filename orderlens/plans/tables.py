@@ -19,6 +19,14 @@ def flatten_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return change_log.flatten_changes(Inputs(spark, sf_dir).change_records)
 
 
+def scan_change_log(spark: SparkSession, sf_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Every change record in the saved raw log answers; unusable answers are stored with their reason."""
+    store = store if store is not None else TableStore.for_session(spark).workspace("scan_change_log")
+    answers = Inputs(spark, sf_dir).log_answers
+    store.write("failed_log_answers", log_pages.failed_log_pages(answers.withColumn("request", F.lit("page"))))
+    return change_log.scan_log_answers(answers)
+
+
 def quarantine_bad_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Order updates set aside because an id or status is not a number."""
     return change_log.quarantine_bad_rows(Inputs(spark, sf_dir).change_records)

@@ -14,6 +14,7 @@ from orderlens.functions.ids import is_unusable_number, whole_int, whole_long
 from orderlens.functions.nested import category_ids, responsible_user
 from orderlens.functions.time import parse_wall_clock
 from orderlens.schemas import SNAPSHOT_DDL
+from orderlens.sources.log_pages import with_failure
 
 # Raw text of the four fields that must be whole numbers, in the order they are checked.
 TYPED_ID_FIELDS = [
@@ -157,19 +158,21 @@ def parse_log_page(body: Column) -> Column:
     return F.from_json(body, LOG_PAGE_BODY_DDL.format(snap=SNAPSHOT_DDL))
 
 
-def scan_log_pages(pages: DataFrame) -> DataFrame:
+def scan_log_pages(pages: DataFrame, *kept: str) -> DataFrame:
     """Change records from saved raw log pages, one row per record, in the stored layout.
 
     ``pages`` holds one answer per row: ``batch_seq``, ``page_number``, ``performer_kind`` and
     the answer text in ``body``. A page whose ``log`` is missing or null gives no rows; ``pos``
-    is the position on the page. The parse and the unnesting run inside each task.
+    is the position on the page. ``kept`` names further columns of ``pages`` to keep. The parse and the
+    unnesting run inside each task.
     """
     parsed = pages.select(
-        "batch_seq", "page_number", "performer_kind", parse_log_page(F.col("body")).alias("b")
+        *kept, "batch_seq", "page_number", "performer_kind", parse_log_page(F.col("body")).alias("b")
     )
     return parsed.select(
-        "batch_seq", "page_number", "performer_kind", F.posexplode("b.data.logsFetcher.log").alias("pos", "r")
+        *kept, "batch_seq", "page_number", "performer_kind", F.posexplode("b.data.logsFetcher.log").alias("pos", "r")
     ).select(
+        *kept,
         F.col("r.id").alias("record_id"),
         F.col("r.createdAt").alias("created_at"),
         F.col("r.action").alias("action"),
@@ -185,6 +188,18 @@ def scan_log_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def scan_log_answers(answers: DataFrame) -> DataFrame:
+    """One typed row per change record on the usable ones of the saved raw answers, repeats kept.
+
+    ``answers`` holds a request per row: ``fetch_id``, ``batch_seq``, ``page_number``, ``feed``, ``http_status`` and
+    ``body``. A record's place is its ``fetch_id`` and ``pos``, from 0.
+    """
+    usable = with_failure(answers).filter(F.col("reason").isNull() & F.col("body").isNotNull())
+    place = {name: F.col(name) for name in ("fetch_id", "batch_seq", "page_number", "pos")}
+    flat = flatten_changes(scan_log_pages(usable.withColumnRenamed("feed", "performer_kind"), "fetch_id"), place)
+    return flat.select(*place, *(name for name in FLAT_COLUMNS if name not in ("user_id", "arrival")))
+
+
 def to_log_pages(records: DataFrame) -> DataFrame:
     """The inverse of :func:`scan_log_pages`: records packed back into one JSON answer per page."""
     item = F.struct(

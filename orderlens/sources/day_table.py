@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.sources.store import TableStore, hadoop_fs
+from orderlens.sources.store import TableStore, hadoop_fs, plain_path
 
 UNDATED = "undated"
 
@@ -34,6 +34,10 @@ class Span(NamedTuple):
         return None not in (self.first, other.first) and self.first <= other.last and other.first <= self.last
 
 
+# The span of a day whose keys are not known: any key may be there.
+EVERYTHING = Span((0, ""), (1 << 31, ""))
+
+
 def day_name(moment: Column) -> Column:
     """The day of a timestamp as text; rows without one share a day of their own."""
     return F.coalesce(F.to_date(moment).cast("string"), F.lit(UNDATED))
@@ -94,32 +98,43 @@ class DayTable:
     def write(self, rows: DataFrame, days: Collection[str] | None = None) -> DataFrame:
         """Replace the given days, or all, by ``rows``, and return the whole table. Without days, only a version
         like the last one is added."""
-        kept = {} if days is None else {d: entry for d, entry in self.manifest().items() if d not in days}
+        found, spans = {}, {}
         if days is None or days:
             by_day = rows.select(*self.schema.names, self.day().alias("day")).hint("rebalance", F.col("day"))
             path = self.store.write(f"{self.name}_files", by_day, ["day"])
             fs, folder = hadoop_fs(self.store.spark, path)
-            found = [status.getPath() for status in fs.listStatus(folder) if status.isDirectory()]
+            folders = [status.getPath() for status in fs.listStatus(folder) if status.isDirectory()]
+            found = {entry.getName().removeprefix("day="): entry.toString() for entry in folders}
             if found:
                 spans = self.spans(self.store.spark.read.schema(self.schema).parquet(path))
-                for entry in found:
-                    day = entry.getName().removeprefix("day=")
-                    kept[day] = entry.toString(), spans[day]
-        entries = {day: (folder, *span) for day, (folder, span) in sorted(kept.items())}
-        self.store.write_note(f"{self.name}_days", json.dumps(entries, ensure_ascii=False))
+        self.publish(found, self.folders() if days is None else days, spans)
         return self.read()
 
+    def publish(self, folders: dict[str, str], days: Collection[str], spans: dict[str, Span] | None = None) -> None:
+        """Add a version in which ``days`` consist of the given folders alone; a day without a folder is gone."""
+        self.publish_all([(folders, days)], spans)
+
+    def publish_all(self, steps: Iterable[tuple[dict[str, str], Collection[str]]], spans: dict[str, Span] | None = None) -> None:
+        """Add a version for each (folders, days), as :meth:`publish` does, each based on the one before."""
+        current = self.manifest()
+        for folders, days in steps:
+            current = {day: entry for day, entry in current.items() if day not in days}
+            current |= {day: (folder, (spans or {}).get(day, EVERYTHING)) for day, folder in folders.items()}
+            entries = {day: (folder, *span) for day, (folder, span) in sorted(current.items())}
+            self.store.write_note(f"{self.name}_days", json.dumps(entries, ensure_ascii=False))
+
     def retire(self, keep: int = 1) -> None:
         """Retire all but the newest ``keep`` versions that this store object wrote, and delete the files that no
         remaining version needs. ``keep`` is 1 or more. Remaining versions read as before."""
         if keep < 1:
             raise ValueError("at least one version stays")
         self.store.retire(f"{self.name}_days", keep)
-        needed = {folder for version in self.versions() for folder, _ in self.manifest(version).values()}
+        needed = {plain_path(folder) for version in self.versions() for folder, _ in self.manifest(version).values()}
         for path in filter(self.store.wrote, self.store.versions(f"{self.name}_files")):
             fs, files = hadoop_fs(self.store.spark, path)
-            days = [s.getPath().toString() for s in fs.listStatus(files) if s.isDirectory()]
-            for folder in [path] if needed.isdisjoint(days) else set(days) - needed:
+            parts = [s.getPath().toString() for s in fs.listStatus(files) if s.isDirectory()]
+            unused = [part for part in parts if not any(folder.startswith(plain_path(part)) for folder in needed)]
+            for folder in [path] if len(unused) == len(parts) else unused:
                 self.store.delete(folder)
 
 

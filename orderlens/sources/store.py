@@ -58,7 +58,7 @@ def hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _plain_path(path: str) -> str:
+def plain_path(path: str) -> str:
     """The path without its scheme and repeated slashes, with one slash at the end, to compare folders."""
     return "/" + "/".join(part for part in path.split(":", 1)[-1].split("/") if part) + "/"
 
@@ -71,6 +71,7 @@ class TableStore:
     root: str
     # Folders written through this object; nothing else is ever deleted.
     written: set[str] = field(default_factory=set, repr=False, compare=False)
+    last_stamp: int = field(default=0, repr=False, compare=False)
 
     @classmethod
     def for_session(cls, spark: SparkSession) -> TableStore:
@@ -105,7 +106,9 @@ class TableStore:
         return found[-1] if found else None
 
     def _new_version(self, table: str) -> str:
-        return f"{self.table_dir(table)}/v={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+        # Versions sort by this number, so it grows even within a millisecond.
+        self.last_stamp = max(int(time.time() * 1000), self.last_stamp + 1)
+        return f"{self.table_dir(table)}/v={self.last_stamp:013d}-{uuid.uuid4().hex[:8]}"
 
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Store ``df`` as the newest version of ``table`` and return that version's folder."""
@@ -141,7 +144,7 @@ class TableStore:
 
     def wrote(self, folder: str) -> bool:
         """Whether this object wrote ``folder`` or the version that holds it."""
-        return any(_plain_path(folder).startswith(_plain_path(path)) for path in self.written)
+        return any(plain_path(folder).startswith(plain_path(path)) for path in self.written)
 
     def delete(self, folder: str) -> None:
         """Delete a folder that this object wrote."""

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import Row, SparkSession
 
-TABLES = ["change_records", "log_pages", "user_pages"]
+TABLES = ["change_records", "log_pages", "log_answers", "user_pages"]
 
 
 def data_dir(name: str) -> str:

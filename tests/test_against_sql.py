@@ -13,6 +13,9 @@ from orderlens.plans import (
     operator_reports_sql,
     order_lifecycle,
     order_lifecycle_sql,
+    outcomes,
+    outcomes_sql,
+    publication,
     tables,
     tables_sql,
 )
@@ -110,6 +113,13 @@ CASES = {
     "handoff_components": (operator_reports.handoff_components, operator_reports_sql.HANDOFF_COMPONENTS_SQL),
     "stream_user_changes": (streaming.stream_user_changes, streaming_sql.STREAM_USER_CHANGES_SQL),
     "stream_trigger_changes": (streaming.stream_trigger_changes, streaming_sql.STREAM_TRIGGER_CHANGES_SQL),
+    "scan_change_log": (tables.scan_change_log, outcomes_sql.SCAN_CHANGE_LOG_SQL),
+    "logs_table_export": (publication.logs_table_export, outcomes_sql.LOGS_TABLE_EXPORT_SQL),
+    "operator_kpis_as_of": (outcomes.operator_kpis_as_of, outcomes_sql.OPERATOR_KPIS_AS_OF_SQL),
+    "kpi_delta_table": (outcomes.kpi_delta_table, outcomes_sql.KPI_DELTA_TABLE_SQL),
+    "approval_survival_curve": (outcomes.approval_survival_curve, outcomes_sql.APPROVAL_SURVIVAL_CURVE_SQL),
+    "approvals_vs_expected": (outcomes.approvals_vs_expected, outcomes_sql.APPROVALS_VS_EXPECTED_SQL),
+    "order_history_gaps": (outcomes.order_history_gaps, outcomes_sql.ORDER_HISTORY_GAPS_SQL),
     "hourly_kpi_stream": (streaming.hourly_kpi_stream, streaming_sql.HOURLY_KPI_STREAM_SQL),
 }
 
