@@ -101,14 +101,17 @@ def resample_by_labels(docs: DataFrame, texts: DataFrame, labels: DataFrame, max
     """``resample`` with the labelled documents of quality 1 as the good texts.
 
     ``texts`` holds the labelled documents. At most ``max_labelled`` labels are used, chosen by a hash of
-    the doc_id; this bound keeps the join with the texts a broadcast of a few hundred kilobytes.
+    the doc_id; this bound keeps the join with the texts a broadcast of a few hundred kilobytes. Without any
+    good text there is nothing to compare with: every document then has weight 1 and is drawn.
     """
     sample = (
         labels.select("doc_id", "quality").dropna().dropDuplicates(["doc_id"])
         .orderBy(F.xxhash64("doc_id")).limit(max_labelled)
     )
-    good_share = sample.agg(F.avg("quality")).first()[0] or 0.5
+    good_share = sample.agg(F.avg("quality")).first()[0]
     good = texts.select("doc_id", "text").join(F.broadcast(sample.filter("quality = 1")), "doc_id")
+    if not good_share or good.isEmpty():
+        return docs.select("doc_id", F.lit(0.0).alias("log_weight"), F.lit(True).alias("sampled"))
     return resample(docs, good, good_share)
 
 

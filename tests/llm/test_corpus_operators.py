@@ -210,3 +210,11 @@ def test_quality_and_toxicity_on_held_out_texts(spark, nothing):
     assert all((scores[i] >= 0.3) == (i % 3 == 1) for i in range(300, 600)) and 0 <= scores[1_000] < 0.3
     assert resample_by_labels(nothing, nothing, labels).count() == 0
     assert score_toxicity(nothing, fit_toxicity(nothing, labels)).count() == 0
+
+
+def test_quality_sampling_keeps_everything_without_good_texts(docs, nothing, spark):
+    schema = "doc_id long, quality int, toxic int"
+    # No labels, labels of bad texts only, and a good label for a document that is not there.
+    for labels in ([], [(1, 0, 0), (4, 0, 0)], [(999_999, 1, 0)]):
+        drawn = resample_by_labels(docs, docs, spark.createDataFrame(labels, schema)).collect()
+        assert len(drawn) == docs.count() and all(r.sampled and r.log_weight == 0 for r in drawn)
