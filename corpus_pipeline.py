@@ -1,7 +1,8 @@
 """From raw documents to a training mix, stage by stage.
 
 Each stage takes the documents that the one before it kept, written as Parquet and read again, and the
-folder of the other tables. A document's doc_id is unique; other columns pass through unchanged.
+folder of the other tables. A document's doc_id is unique; other columns pass through unchanged, but for ``copy``,
+which the last stage sets. Null texts count as empty. An empty table passes all stages and stays empty.
 """
 
 from __future__ import annotations
