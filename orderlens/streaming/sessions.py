@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.config import USER_FEED
@@ -46,6 +46,11 @@ def _sessions_of(rows: DataFrame, idle_seconds: int) -> DataFrame:
     )
 
 
+def _days(start: Column, end: Column) -> Column:
+    """A row for each day from ``start`` to ``end``."""
+    return F.explode(F.sequence(F.to_date(start), F.to_date(end)))
+
+
 class SessionTables:
     """The stored sessions (all as known so far) and the emitted ones, kept in step with the keyed change table."""
 
@@ -75,21 +80,24 @@ class SessionTables:
         points = self.store.replace("session_moments", moments)
         near = self.days_reaching(days_of(points, "created_at"))
         idle = F.make_dt_interval(secs=F.lit(self.idle.total_seconds()))
-        stored = self.sessions.read(near)
-        affected = stored.join(
-            points.withColumnRenamed("performer_id", "who"),
-            (F.col("performer_id") == F.col("who")) & (F.col("created_at") >= F.col("session_start") - idle)
-            & (F.col("created_at") <= F.col("session_end") + idle),
-            "left_semi",
-        )
-        affected = self.store.replace("affected_sessions", affected)
-        # All rows of the affected sessions, and the changed rows themselves; no other row is within the idle time.
-        ranges = affected.select(F.col("performer_id").alias("who"), F.col("session_start").alias("begin"), F.col("session_end").alias("end")).union(
-            points.select("performer_id", "created_at", "created_at"))
-        within = F.explode(F.sequence(F.to_date("begin"), F.to_date("end")))
-        row_days = {r.day.isoformat() for r in ranges.select(within.alias("day")).distinct().collect()}
-        rows = self.changes.read(row_days).filter(own).join(
-            ranges, (F.col("performer_id") == F.col("who")) & F.col("created_at").between(F.col("begin"), F.col("end")), "left_semi")
+        # Times are compared within one operator's day, so a busy operator's history is never matched with itself.
+        around = points.select(
+            F.col("performer_id").alias("who"), F.col("created_at").alias("moment"),
+            _days(F.col("created_at") - idle, F.col("created_at") + idle).alias("date"))
+        by_day = self.sessions.read(near).withColumn("day", _days(F.col("session_start"), F.col("session_end")))
+        close = F.col("moment").between(F.col("session_start") - idle, F.col("session_end") + idle)
+        affected = by_day.join(around, (F.col("performer_id") == F.col("who")) & (F.col("day") == F.col("date")) & close, "left_semi")
+        affected = self.store.replace("affected_sessions", affected.drop("day").distinct())
+        # All rows of the affected sessions, and the changed rows outside them; no other row is within the idle time.
+        ranges = affected.select(
+            F.col("performer_id").alias("who"), F.col("session_start").alias("begin"), F.col("session_end").alias("end"),
+            _days(F.col("session_start"), F.col("session_end")).alias("date"))
+        row_days = {r.day.isoformat() for r in ranges.select(F.col("date").alias("day")).union(
+            points.select(F.to_date("created_at"))).distinct().collect()}
+        stored = self.changes.read(row_days).filter(own)
+        inside = (F.col("performer_id") == F.col("who")) & (F.to_date("created_at") == F.col("date")) & F.col("created_at").between(F.col("begin"), F.col("end"))
+        changed = stored.join(points, ["performer_id", "created_at"], "left_semi").join(ranges, inside, "left_anti")
+        rows = stored.join(ranges, inside, "left_semi").unionByName(changed)
         fresh = self.store.replace("fresh_sessions", _sessions_of(rows, int(self.idle.total_seconds())))
         days = days_of(affected.unionByName(fresh), "session_start")
         if days:
