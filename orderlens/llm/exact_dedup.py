@@ -2,18 +2,23 @@
 
 Every step is a DataFrame operation. Texts are hashed to 64 bits; the leading bits name a directory
 cell. While a bucket holds more than ``capacity`` different hashes, the directory doubles and the
-bucket splits on the next bit. Documents of one bucket and hash form a chain, and grouping the chain
-by its texts compares their bytes, so two texts that merely share a hash stay apart.
+bucket splits on the next bit. Each task owns a range of buckets. The texts of one hash form a chain
+there, and comparing their bytes tells copies from texts that merely share the hash. Documents then
+look their text up in the bucket that the directory names.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.corpus import read_table, text_or_empty, written
 
 HASH_BITS = 64
+# Copies of one text are combined and looked up in this many parts, so none of them is a hot key.
+SLICES = 32
 
 
 def hash_directory(hashes: DataFrame, capacity: int, max_depth: int) -> DataFrame:
@@ -34,29 +39,39 @@ def hash_directory(hashes: DataFrame, capacity: int, max_depth: int) -> DataFram
     return depths.select("cell", F.expr(f"shiftleft(shiftright(cell, {below}), {below})").alias("bucket"))
 
 
-def exact_duplicates(docs: DataFrame, capacity: int = 20_000, max_depth: int = 14) -> DataFrame:
+def exact_duplicates(
+    docs: DataFrame, capacity: int = 20_000, max_depth: int = 14, hash_text: Callable[[Column], Column] = F.xxhash64
+) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256) for every document, dropped ones included.
 
     Documents with identical texts form a group, a null text counting as empty, and the one with the
-    largest doc_id is kept. Copies are combined before the shuffle, so a text that fills a third of
-    the table sends one row per task. Columns other than doc_id and text are ignored; an empty table
-    gives an empty result.
+    largest doc_id is kept. ``hash_text`` gives the 64-bit hash of a text; a poor one makes chains
+    longer but changes no result. Copies are combined before the shuffle, and a text reaches its owner
+    in at most ``SLICES`` rows however many copies it has. Columns other than doc_id and text are
+    ignored; an empty table gives an empty result.
     """
-    cell = F.shiftrightunsigned("hash", HASH_BITS - max_depth).cast("int")
-    texts = docs.select("doc_id", text_or_empty().alias("text")).withColumn("hash", F.xxhash64("text"))
-    keys = written(
-        texts.select("doc_id", "hash", cell.alias("cell"), F.unhex(F.sha2("text", 256)).alias("digest")), "text_keys"
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    texts = (
+        docs.select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)).alias("slice"), text_or_empty().alias("text"))
+        .withColumn("hash", hash_text(F.col("text")))
+        .withColumn("cell", F.shiftrightunsigned("hash", HASH_BITS - max_depth).cast("int"))
+    )
+    keys = written(texts.select("doc_id", "slice", "hash", "cell", digest), "text_keys")
+    directory = F.broadcast(written(hash_directory(keys, capacity, max_depth), "hash_directory"))
+    combined = texts.join(directory, "cell").groupBy("bucket", "hash", "text", "slice").agg(
+        F.max("doc_id").alias("newest"), F.count(F.lit(1)).alias("copies")
     )
-    directory = written(hash_directory(keys, capacity, max_depth), "hash_directory")
-    chains = (
-        texts.withColumn("cell", cell)
-        .join(F.broadcast(directory), "cell")
-        .groupBy("bucket", "hash", "text")
-        .agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("bucket", "hash", F.unhex(F.sha2("text", 256)).alias("digest"), "keep_id", "group_size")
+    same_text = Window.partitionBy("bucket", "hash", "text")
+    entries = combined.repartitionByRange("bucket", "hash").select(
+        "bucket",
+        "hash",
+        "slice",
+        digest,
+        F.max("newest").over(same_text).alias("keep_id"),
+        F.sum("copies").over(same_text).alias("group_size"),
     )
-    index = written(chains.repartitionByRange("bucket", "hash").sortWithinPartitions("bucket", "hash"), "text_index")
-    return keys.join(index.drop("bucket"), ["hash", "digest"]).select(
+    index = written(entries, "text_index")
+    return keys.join(directory, "cell").join(index, ["bucket", "hash", "digest", "slice"]).select(
         "doc_id",
         "keep_id",
         "group_size",

@@ -61,9 +61,11 @@ def nothing(spark):
 
 
 def test_exact_duplicates(docs, by_id, nothing):
-    for capacity in (20_000, 3):
-        got = {r.doc_id: r for r in exact_duplicates(docs, capacity=capacity, max_depth=6).collect()}
-        assert got.keys() == by_id.keys()
+    # The last hash has four values only, so that most texts collide.
+    for capacity, hash_text in ((20_000, F.xxhash64), (3, F.xxhash64), (1, lambda t: F.shiftleft((F.length(t) % 4).cast("long"), 61))):
+        rows = exact_duplicates(docs, capacity, max_depth=6, hash_text=hash_text).collect()
+        got = {r.doc_id: r for r in rows}
+        assert len(rows) == len(by_id) and got.keys() == by_id.keys()
         for doc, text in by_id.items():
             same = [d for d, t in by_id.items() if t == text]
             assert (got[doc].keep_id, got[doc].group_size, got[doc].kept) == (max(same), len(same), doc == max(same))
