@@ -17,14 +17,27 @@ from orderlens.functions.nested import has_category
 from orderlens.functions.numbers import ratio_half_up, to_major_units
 from orderlens.functions.time import week_start
 from orderlens.operators import quantiles as q
-from orderlens.operators.graph import connected_components
+from orderlens.operators.graph import linked_members
 from orderlens.operators.kpis import attach_users, is_approved, is_taken, kpi_ratios, kpi_totals
 from orderlens.operators.kpis import operator_kpis as kpi_report
 from orderlens.operators.change_store import status_change_store
 from orderlens.operators.credit import credit_responsible
 from orderlens.operators.sessions import sessions
+from orderlens.operators.sketches import keep_sketches, orders_in_ranges, sketch_table
 from orderlens.plans.inputs import Inputs
 from orderlens.schemas import REPORT_COLUMNS
+from orderlens.sources.store import TableStore
+
+
+ADDITIVE = ["orders_taken", "approved", "rejected", "trash", "cross_sells", "approved_minor", "bought", "buyout_base", "talk_seconds"]
+
+
+def _metrics_of_sums() -> list:
+    """The ten metrics in report order, after totals were summed once more."""
+    counts = {"orders_taken", "approved", "rejected", "trash", "cross_sells"}
+    order = ["orders_taken", "approved", "approval_pct", "rejected", "trash", "cross_sells", "approved_sum", "avg_check",
+             "buyout_pct", "talk_minutes"]
+    return [F.col(c).cast("bigint").alias(c) if c in counts else F.col(c) for c in order]
 
 
 def operator_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,22 +64,27 @@ def weekly_department_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
     inputs = Inputs(spark, sf_dir)
     logs = inputs.credited().withColumn("week_start", week_start(F.col("created_at")))
     per_user = attach_users(kpi_totals(logs, ["week_start", "user_id"]), inputs.users())
-    additive = ["orders_taken", "approved", "rejected", "trash", "cross_sells", "approved_minor", "bought", "buyout_base", "talk_seconds"]
     rolled = per_user.groupBy("week_start", "role_name").agg(
-        F.count("user_id").alias("operators"), *[F.sum(c).alias(c) for c in additive]
+        F.count("user_id").alias("operators"), *[F.sum(c).alias(c) for c in ADDITIVE]
     )
-    return kpi_ratios(rolled).select(
-        "week_start",
-        "role_name",
-        "operators",
-        *[F.col(c).cast("bigint").alias(c) for c in ["orders_taken", "approved"]],
-        "approval_pct",
-        *[F.col(c).cast("bigint").alias(c) for c in ["rejected", "trash", "cross_sells"]],
-        "approved_sum",
-        "avg_check",
-        "buyout_pct",
-        "talk_minutes",
+    return kpi_ratios(rolled).select("week_start", "role_name", "operators", *_metrics_of_sums())
+
+
+def kpi_subtotals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The metrics of every operator and week with subtotals per department, per week and overall.
+
+    ``level`` says what a row sums up: 'operator', 'department', 'week' or 'all'. It tells a subtotal
+    from the row of changes without an operator, a department or a time, where the same columns are null.
+    All levels come from one aggregation of the changes, to one row per week and operator.
+    """
+    inputs = Inputs(spark, sf_dir)
+    logs = inputs.credited().withColumn("week_start", week_start(F.col("created_at")))
+    per_user = attach_users(kpi_totals(logs, ["week_start", "user_id"]), inputs.users())
+    level = F.element_at(
+        F.create_map(*(F.lit(x) for x in (0, "operator", 1, "department", 3, "week", 7, "all"))), F.grouping_id().cast("int")
     )
+    rolled = per_user.rollup("week_start", "role_name", "user_id").agg(level.alias("level"), *[F.sum(c).alias(c) for c in ADDITIVE])
+    return kpi_ratios(rolled).select("level", "week_start", "role_name", "user_id", *_metrics_of_sums())
 
 
 def top_operators_by_department(spark: SparkSession, sf_dir: str, top: int = 10) -> DataFrame:
@@ -196,6 +214,23 @@ def approx_distinct_orders_per_operator(spark: SparkSession, sf_dir: str, rsd: f
     )
 
 
+def distinct_orders_any_range(
+    spark: SparkSession, sf_dir: str, ranges: DataFrame | None = None, store: TableStore | None = None
+) -> DataFrame:
+    """About how many different orders each operator worked on and approved in any ranges of days.
+
+    ``ranges`` holds (first_day, last_day); without it, every calendar month and the whole log are
+    answered. The changes are read once, to store a sketch for each day and operator; ranges are
+    answered from these alone.
+    """
+    store = store if store is not None else TableStore.for_session(spark).workspace("order_sketches")
+    sketches = keep_sketches(sketch_table(store), Inputs(spark, sf_dir).credited())
+    if ranges is None:
+        months = sketches.select(F.trunc("work_day", "month").alias("first_day"), F.last_day("work_day").alias("last_day")).distinct()
+        ranges = months.unionByName(sketches.agg(F.min("work_day").alias("first_day"), F.max("work_day").alias("last_day")))
+    return orders_in_ranges(sketches, ranges)
+
+
 def _user_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = Inputs(spark, sf_dir).store()
     return store.filter((F.col("performer_kind") == USER_FEED) & F.col("performer_id").isNotNull())
@@ -306,7 +341,7 @@ def hourly_load_heatmap(spark: SparkSession, sf_dir: str) -> DataFrame:
 def handoff_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of operators linked by working the same orders (connected components)."""
     rows = _user_rows(spark, sf_dir).select("performer_id", "order_id")
-    return connected_components(rows, rows, "performer_id", "order_id")
+    return linked_members(rows, "performer_id", "order_id")
 
 
 def _users_with_ids(inputs: Inputs) -> DataFrame:

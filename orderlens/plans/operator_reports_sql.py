@@ -34,6 +34,23 @@ SELECT week_start, role_name, operators, orders_taken, approved,
 FROM t
 """)
 
+KPI_SUBTOTALS_SQL = with_base(f"""
+WITH j AS (
+  SELECT c.*, u.role_name, CAST(date_trunc('week', c.created_at) AS DATE) AS week_start
+  FROM credited c LEFT JOIN users u ON u.id = c.user_id
+),
+every AS (
+  {kpi_select("'operator' AS level, week_start, role_name, user_id")} FROM j GROUP BY week_start, role_name, user_id
+  UNION ALL {kpi_select("'department', week_start, role_name, NULL")} FROM j GROUP BY week_start, role_name
+  UNION ALL {kpi_select("'week', week_start, NULL, NULL")} FROM j GROUP BY week_start
+  UNION ALL {kpi_select("'all', NULL, NULL, NULL")} FROM j HAVING count(*) > 0
+),
+metrics AS (SELECT level, week_start, role_name, user_id, {kpi_finish()} FROM every)
+SELECT level, week_start, role_name, user_id, orders_taken, approved, approval_pct, rejected, trash, cross_sells,
+  approved_sum, avg_check, buyout_pct, talk_minutes
+FROM metrics
+""")
+
 TOP_OPERATORS_BY_DEPARTMENT_SQL = with_base(f"""
 WITH t AS ({kpi_select("user_id")} FROM credited WHERE user_id IS NOT NULL GROUP BY user_id),
 r AS (

@@ -47,6 +47,7 @@ CASES = {
         operator_reports.weekly_department_kpis,
         operator_reports_sql.WEEKLY_DEPARTMENT_KPIS_SQL,
     ),
+    "kpi_subtotals": (operator_reports.kpi_subtotals, operator_reports_sql.KPI_SUBTOTALS_SQL),
     "top_operators_by_department": (
         operator_reports.top_operators_by_department,
         operator_reports_sql.TOP_OPERATORS_BY_DEPARTMENT_SQL,
