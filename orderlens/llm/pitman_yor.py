@@ -35,6 +35,8 @@ SWEEPS, BURN_IN = 5, 2
 # Discount and strength of the context restaurants and of their parent.
 DISCOUNT, STRENGTH = 0.8, 5.0
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.7, 100.0
+# Probabilities travel as whole steps of their base-10 logarithm, so each is off by 0.00013 of it at most.
+STEPS = 4096
 
 # What parts and homes send each other: (number of the receiver, (kind, sender, contents...)).
 Message = tuple[int, tuple]
@@ -249,10 +251,9 @@ def _answer(messages: Iterable[Message]) -> Iterator[Message]:
             back_off = (STRENGTH + DISCOUNT * now.opened)[held.context] * now.parent[held.word]
             chances += (held.customers - DISCOUNT * tables + back_off) / (STRENGTH + counts)[held.context]
             before = now
-        chances = (chances / (SWEEPS - BURN_IN)).astype(np.float32)
+        steps = np.rint(-STEPS * np.log10(np.clip(chances / (SWEEPS - BURN_IN), None, 1))).astype(np.int64)
         for (batch, home, *_), at in zip(held.asked, np.split(held.pair_place, held.pair_ends)):
-            # Floats' bytes by planes: their first bytes are much alike.
-            yield home, ("answers", batch, part, _pack(chances[at].view(np.uint32)), _pack(counts[held.context[at]]),
+            yield home, ("answers", batch, part, _pack(steps[at]), _pack(counts[held.context[at]]),
                          learned, different)
 
 
@@ -264,7 +265,7 @@ def _score(messages: Iterable[Message]) -> Iterator[tuple]:
         for batch, ids, held_out, lengths, codes in got["texts"]:
             told = sorted(answers.pop(batch))
             learned, different = told[0][3:]
-            chances = np.log10(np.concatenate([_unpack(t[1]).astype(np.uint32).view(np.float32) for t in told]), dtype=np.float64)
+            chances = np.concatenate([_unpack(t[1]) for t in told]) / -STEPS
             counts = np.concatenate([_unpack(t[2]) for t in told])
             lengths = _unpack(lengths)
             starts = np.cumsum([0, *lengths[:-1]])
