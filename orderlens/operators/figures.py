@@ -17,7 +17,6 @@ from orderlens.functions.numbers import to_major_units
 from orderlens.operators.change_store import status_change_rows
 from orderlens.operators.credit import credit_responsible
 from orderlens.operators.kpis import is_approved, is_cross_sell, is_taken, moves_into
-from orderlens.operators.upsert import latest_per_key
 from orderlens.sources.day_table import DayTable, day_name
 from orderlens.sources.store import TableStore, hadoop_fs
 
@@ -36,8 +35,8 @@ def figures_table(store: TableStore) -> DayTable:
     return DayTable(store, "daily_figures", store.spark.createDataFrame([], FIGURES_DDL).schema, "day", "user_id")
 
 
-def _signed_totals(rows: DataFrame, cfg: KpiConfig) -> DataFrame:
-    """What ``rows`` with a ``sign`` (1 when a row appears, -1 when it goes) add to each group in each run (``batch``)."""
+def _values(rows: DataFrame, kept: list[str], cfg: KpiConfig) -> DataFrame:
+    """The group of each row and what the row adds to it."""
     approved = is_approved(cfg)
     values = {
         "changes": F.lit(1),
@@ -49,9 +48,14 @@ def _signed_totals(rows: DataFrame, cfg: KpiConfig) -> DataFrame:
         "approved_minor": F.when(approved, F.col("cart_total")).otherwise(F.lit(0).cast("decimal(18,2)")),
         "talk_seconds": F.col("duration"),
     }
-    sums = [F.coalesce(F.sum(value * F.col("sign")), F.lit(0)).cast(SUMS.get(name, "bigint")).alias(name) for name, value in values.items()]
-    filled = [F.sum(F.when(values[name].isNotNull(), F.col("sign")).otherwise(0)).alias(f"{name}_values") for name in SUMS]
-    return rows.groupBy(F.to_date("created_at").alias("day"), "user_id", "batch").agg(*sums, *filled)
+    return rows.select(*kept, F.to_date("created_at").alias("day"), "user_id", *(value.alias(name) for name, value in values.items()))
+
+
+def _signed_totals(values: DataFrame) -> DataFrame:
+    """What rows with a ``sign`` (1 when a row appears, -1 when it goes) add to each group in each run (``batch``)."""
+    sums = [F.coalesce(F.sum(F.col(name) * F.col("sign")), F.lit(0)).cast(SUMS.get(name, "bigint")).alias(name) for name in (*COUNTS, *SUMS)]
+    filled = [F.sum(F.when(F.col(name).isNotNull(), F.col("sign")).otherwise(0)).alias(f"{name}_values") for name in SUMS]
+    return values.groupBy(*GROUP, "batch").agg(*sums, *filled)
 
 
 def effects_of_runs(records: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
@@ -59,18 +63,20 @@ def effects_of_runs(records: DataFrame, cfg: KpiConfig = DEFAULT) -> DataFrame:
 
     A run's copy of a record counts from that run until the next run that delivers the record again.
     """
-    copies = latest_per_key(credit_responsible(status_change_rows(records)).withColumn("batch", F.col("arrival.batch_seq")), ["id", "batch"])
-    replaced_in = F.lead("batch").over(Window.partitionBy("id").orderBy("batch"))
+    rows = credit_responsible(status_change_rows(records)).withColumn("batch", F.col("arrival.batch_seq"))
+    # Only what the figures need is sorted by id, and only once: the last copy in a run is followed by a copy of a later run.
+    copies = _values(rows, ["id", "arrival", "batch"], cfg).withColumn("until", F.lead("batch").over(Window.partitionBy("id").orderBy("arrival")))
+    last = copies.filter(F.col("until").isNull() | ~F.col("until").eqNullSafe(F.col("batch")))
     spans = F.array(F.struct(F.col("batch").alias("at"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("sign")))
-    steps = copies.withColumn("until", replaced_in).withColumn("step", F.explode(spans)).filter(F.col("step.at").isNotNull())
-    return _signed_totals(steps.withColumn("batch", F.col("step.at")).withColumn("sign", F.col("step.sign")), cfg)
+    steps = last.withColumn("step", F.explode(spans)).filter(F.col("step.at").isNotNull())
+    return _signed_totals(steps.withColumn("batch", F.col("step.at")).withColumn("sign", F.col("step.sign")))
 
 
 def effects_of_load(changes: DataFrame, batch: int, cfg: KpiConfig = DEFAULT) -> DataFrame:
     """The effects of one load, from the rows it changed as they were (``old``) and are (``new``)."""
     sides = F.array(F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row")), F.struct(F.lit(1).alias("sign"), F.col("new").alias("row")))
     rows = changes.select(F.explode(sides).alias("side")).filter(F.col("side.row").isNotNull()).select("side.sign", "side.row.*")
-    return _signed_totals(credit_responsible(rows).withColumn("batch", F.lit(batch).cast("long")), cfg)
+    return _signed_totals(_values(credit_responsible(rows), ["sign"], cfg).withColumn("batch", F.lit(batch).cast("long")))
 
 
 def _figures() -> Column:
@@ -102,7 +108,9 @@ def catch_up(table: DayTable, effects: DataFrame) -> None:
     runs = states.filter("changed").select(F.col("day").alias("run_day"), F.col("batch").alias("run")).distinct()
     in_force = (F.col("batch") <= F.col("run")) & (F.col("until").isNull() | (F.col("until") > F.col("run")))
     rows = states.filter("changes > 0").join(runs, F.col("day").eqNullSafe(F.col("run_day")) & in_force)
-    path = store.write(f"{table.name}_files", rows.select("run", day_name(F.col("day")).alias("day_name"), *table.schema.names), ["run", "day_name"])
+    # Dealt out by run and day: otherwise every task writes a file for each of them, and larger tables have more tasks.
+    files = rows.select("run", day_name(F.col("day")).alias("day_name"), *table.schema.names).hint("rebalance", F.col("run"), F.col("day_name"))
+    path = store.write(f"{table.name}_files", files, ["run", "day_name"])
     fs, root = hadoop_fs(spark, path)
     written = {run.getPath().getName(): {d.getPath().getName() for d in fs.listStatus(run.getPath()) if d.isDirectory()}
                for run in fs.listStatus(root) if run.isDirectory()}

@@ -95,6 +95,18 @@ def test_figures_are_the_same_run_by_run_and_all_at_once(spark):
     assert len(figures_table(at_once).versions()) == len(figures.versions()) == 3
 
 
+def test_figures_of_a_day_share_one_file_per_run(spark):
+    rows = [record(f"{run}{who:02}", f"2024-03-0{run} 09:00:00", who, 10, 4, batch=run, pos=who) for run in (1, 2) for who in range(40)]
+    store = TableStore.for_session(spark).workspace("figures_files")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert keep_figures(spark, change_records(spark, rows), store).count() == len(rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    folders = [f.removeprefix("file:") for f in figures_table(store).folders().values()]
+    assert [sum(name.endswith(".parquet") for name in os.listdir(f)) for f in folders] == [1, 1]
+
+
 def test_retired_versions_are_gone_and_the_rest_reads_as_before(spark):
     rows = [record(f"{100 + d}", f"2024-03-0{d} 09:00:00", 1, 10, 4, batch=d) for d in (1, 2, 3, 5)]
     folder = write_folder(change_records(spark, rows))
