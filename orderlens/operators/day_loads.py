@@ -14,10 +14,10 @@ from orderlens.config import TRIGGER_FEED
 from orderlens.functions.time import to_date_value
 from orderlens.operators.change_store import feed, in_closed_window_raw, status_change_rows
 from orderlens.operators.credit import credit_responsible_in_window
-from orderlens.operators.upsert import latest_per_key, upsert
+from orderlens.operators.upsert import upsert
 from orderlens.schemas import LOGS
 from orderlens.sources.day_table import DayTable, day_name
-from orderlens.sources.store import TableStore
+from orderlens.sources.store import TableStore, shuffles_for
 
 
 def change_table(store: TableStore) -> DayTable:
@@ -65,14 +65,15 @@ def merge_days(
     several times and should be stored or cached.
     """
     before = table.read(older_days(table, batch) | set(revised_days))
-    row = F.struct(*table.schema.names)
-    old = before.select("id", row.alias("old"))
-    now = revise(upsert(before, batch)).select("id", row.alias("new"))
-    changed = now.join(old, "id", "left").filter(~F.col("old").eqNullSafe(F.col("new"))).select("id", "old", "new")
-    changes = table.store.replace(f"{table.name}_changes", changed)
-    days = {row.day for row in both_sides(changes, table.day().alias("day")).collect()}
-    unchanged = table.read(days).join(changes.select("id"), "id", "left_anti")
-    table.write(unchanged.unionByName(changes.select("new.*")), days)
+    with shuffles_for(table.store.spark, before.count() + batch.count()):
+        row = F.struct(*table.schema.names)
+        old = before.select("id", row.alias("old"))
+        now = revise(upsert(before, batch)).select("id", row.alias("new"))
+        changed = now.join(old, "id", "left").filter(~F.col("old").eqNullSafe(F.col("new"))).select("id", "old", "new")
+        changes = table.store.replace(f"{table.name}_changes", changed)
+        days = {row.day for row in both_sides(changes, table.day().alias("day")).collect()}
+        unchanged = table.read(days).join(changes.select("id"), "id", "left_anti")
+        table.write(unchanged.unionByName(changes.select("new.*")), days)
     return Merged(days, changes)
 
 
@@ -118,7 +119,7 @@ def load_window(table: DayTable, records: DataFrame, performer_kind: str, start,
     excluded, are credited to their responsible users.
     """
     rows = status_change_rows(in_closed_window_raw(feed(records, performer_kind), start, end))
-    batch = table.store.replace(f"{table.name}_incoming", latest_per_key(rows))
+    batch = table.store.replace(f"{table.name}_incoming", rows)
     if performer_kind != TRIGGER_FEED:
         return merge_days(table, batch)
     first, last = to_date_value(start), to_date_value(end)

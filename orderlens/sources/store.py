@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,10 @@ from pyspark.sql import types as T
 
 STORE_CONF = "orderlens.store.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CONF = "spark.sql.shuffle.partitions"
+
+# Rows that a task reads from a shuffle of evenly spread rows, at most.
+ROWS_PER_TASK = 500_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -51,6 +57,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+@contextmanager
+def shuffles_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """What is computed inside shuffles into enough partitions for so many rows, and never into fewer than the session
+    asks for. A task then reads no more when tables grow; adaptive execution joins partitions that stay small."""
+    before = spark.conf.get(SHUFFLE_CONF)
+    spark.conf.set(SHUFFLE_CONF, max(int(before), -(-rows // ROWS_PER_TASK)))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CONF, before)
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop file system holding ``path`` and the path as a Hadoop ``Path``."""
     jvm = spark.sparkContext._jvm

@@ -9,17 +9,19 @@ that arrives later with a smaller arrival than the stored one never replaces it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.config import TRIGGER_FEED, USER_FEED
 from orderlens.operators.change_store import feed, status_change_rows
 from orderlens.operators.credit import credit_responsible
-from orderlens.operators.day_loads import ChangeFeed, both_sides, change_table, days_of, merge_days
+from orderlens.operators.day_loads import ChangeFeed, Merged, both_sides, change_table, days_of, merge_days
 from orderlens.operators.kpis import is_approved, is_taken
 from orderlens.schemas import CHANGE_RECORDS_DDL
 from orderlens.sources.day_table import DayTable
-from orderlens.sources.store import TableStore, hadoop_fs
+from orderlens.sources.store import TableStore, hadoop_fs, shuffles_for
 
 # Versions of a table that a stream leaves for readers that have begun; it deletes older ones that it wrote.
 VERSIONS_KEPT = 3
@@ -58,6 +60,15 @@ def run_until_caught_up(stream: DataFrame, handle, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def merge_batch(table: DayTable, rows: DataFrame, revise: Callable[[DataFrame], DataFrame] = lambda logs: logs) -> Merged:
+    """Upsert the rows of a micro-batch. They are stored first, because the upsert reads them in several branches, most
+    of which need only their ids."""
+    incoming = f"{table.name}_incoming"
+    merged = merge_days(table, table.store.replace(incoming, rows, table.schema), revise)
+    table.store.retire(incoming, keep=0)
+    return merged
+
+
 def stream_feed(
     spark: SparkSession,
     source: str,
@@ -123,17 +134,14 @@ def stream_hourly_board(
     feed_of_changes = ChangeFeed(table, "board")
 
     def handle(batch: DataFrame, _epoch: int) -> None:
-        rows = status_change_rows(batch).persist()
-        try:
-            merge_days(table, rows)
-        finally:
-            rows.unpersist()
+        merged = merge_batch(table, status_change_rows(batch))
         hours = both_sides(feed_of_changes.pending(), _hour().alias("hour"))
         days = days_of(hours, "hour")
         if days:
-            fresh = board_rows(table.read(days).join(hours, _hour().eqNullSafe(F.col("hour")), "left_semi"))
-            kept = board.read(days).join(hours, F.col("hour_start").eqNullSafe(F.col("hour")), "left_anti")
-            board.write(kept.unionByName(fresh), days)
+            with shuffles_for(spark, merged.changes.count()):
+                fresh = board_rows(table.read(days).join(hours, _hour().eqNullSafe(F.col("hour")), "left_semi"))
+                kept = board.read(days).join(hours, F.col("hour_start").eqNullSafe(F.col("hour")), "left_anti")
+                board.write(kept.unionByName(fresh), days)
         feed_of_changes.done()
         table.retire(keep=VERSIONS_KEPT)
         board.retire(keep=VERSIONS_KEPT)

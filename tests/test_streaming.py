@@ -6,8 +6,10 @@ import datetime as dt
 import os
 import tempfile
 
-from orderlens.operators.change_store import status_change_store
+from orderlens.operators.change_store import status_change_rows, status_change_store
 from orderlens.operators.credit import credit_responsible
+from orderlens.operators.day_loads import change_table, merge_days
+from orderlens.sources import store as store_module
 from orderlens.sources.store import TableStore
 from orderlens.streaming import loads as streaming
 from tests.builders import change_records, record
@@ -76,6 +78,46 @@ def test_hourly_board_matches_batch(spark):
     assert rows(board) == rows(streaming.board_rows(status_change_store(everything)))
 
 
+def test_an_upsert_has_more_tasks_when_it_has_more_rows(spark, monkeypatch):
+    table = change_table(TableStore.for_session(spark).workspace("many-tasks"))
+    records = [record(f"{n:03}", f"2024-03-01 09:{n % 60:02}:00", 1, 10, 4, pos=n) for n in range(200)]
+    monkeypatch.setattr(store_module, "ROWS_PER_TASK", 10)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    try:
+        changes = merge_days(table, status_change_rows(change_records(spark, records))).changes
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert changes.count() == 200 and len(changes.inputFiles()) > 10
+
+
+def stored_batches(monkeypatch):
+    """For each upsert of a stream from now on: whether its rows were read from stored files, and not kept in memory."""
+    seen = []
+
+    def merge(table, batch, *revise):
+        seen.append(not batch.storageLevel.useMemory and all(f"{table.name}_incoming" in f for f in batch.inputFiles()))
+        return merge_days(table, batch, *revise)
+
+    monkeypatch.setattr(streaming, "merge_days", merge)
+    return seen
+
+
+def landed(spark, n):
+    source = tempfile.mkdtemp(prefix="orderlens-stored-src-")
+    change_records(spark, made_up_batches()[n]).coalesce(1).write.parquet(os.path.join(source, f"run={n}"))
+    return source + "/*"
+
+
+def test_the_board_stores_records_before_it_upserts_them(spark, monkeypatch):
+    store, seen = TableStore.for_session(spark).workspace("stored-board"), stored_batches(monkeypatch)
+    assert streaming.stream_hourly_board(spark, landed(spark, 1), store).count() == 2
+    assert seen == [True] and not store.versions("logs_incoming")
+
+
 def test_sessions_stream_equals_the_batch_sessions_after_every_start(spark):
     from orderlens.operators.sessions import sessions
     from orderlens.streaming.sessions import closed_sessions, stream_sessions
