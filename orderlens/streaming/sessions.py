@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from orderlens.config import USER_FEED
 from orderlens.operators.change_store import feed, status_change_rows
-from orderlens.operators.day_loads import ChangeFeed, both_sides, change_table, days_of, merge_days
+from orderlens.operators.day_loads import ChangeFeed, both_sides, change_table, days_of
 from orderlens.operators.sessions import sessions
 from orderlens.sources.day_table import UNDATED, DayTable
-from orderlens.sources.store import TableStore
-from orderlens.streaming.loads import VERSIONS_KEPT, change_stream, run_until_caught_up
+from orderlens.sources.store import TableStore, shuffles_for
+from orderlens.streaming.loads import VERSIONS_KEPT, change_stream, merge_batch, run_until_caught_up
 
 SESSIONS_DDL = (
     "performer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, changes bigint, talk_seconds bigint"
@@ -158,14 +158,12 @@ def stream_sessions(
         newest = batch.select(F.max(F.col("created_at").try_cast("timestamp_ntz")).cast("string")).first()[0]
         seen = store.read_note(store.latest_path("newest_record")) or ""
         newest = max(seen, newest or "")
-        rows = status_change_rows(feed(batch, USER_FEED)).persist()
-        try:
-            merge_days(tables.changes, rows)
-        finally:
-            rows.unpersist()
-        days = tables.refresh()
+        merged = merge_batch(tables.changes, status_change_rows(feed(batch, USER_FEED)))
+        with shuffles_for(spark, merged.changes.count()):
+            days = tables.refresh()
+            if newest:
+                tables.emit(days, newest)
         if newest:
-            tables.emit(days, newest)
             store.write_note("newest_record", newest)
         tables.tidy()
 

@@ -118,6 +118,14 @@ def test_the_board_stores_records_before_it_upserts_them(spark, monkeypatch):
     assert seen == [True] and not store.versions("logs_incoming")
 
 
+def test_work_for_sessions_is_stored_before_it_is_upserted(spark, monkeypatch):
+    from orderlens.streaming.sessions import stream_sessions
+
+    store, seen = TableStore.for_session(spark).workspace("stored-sessions"), stored_batches(monkeypatch)
+    assert stream_sessions(spark, landed(spark, 1), store).count() == 2
+    assert seen == [True] and not store.versions("logs_incoming")
+
+
 def test_sessions_stream_equals_the_batch_sessions_after_every_start(spark):
     from orderlens.operators.sessions import sessions
     from orderlens.streaming.sessions import closed_sessions, stream_sessions
