@@ -80,7 +80,8 @@ class DayTable:
         """The rows of the given days, or of all."""
         folders = [f for d, (f, _) in sorted(self.manifest(version).items()) if days is None or d in days]
         if not folders:
-            return self.store.spark.createDataFrame([], self.schema)
+            # The limit tells the optimizer that there are no rows, so it leaves out the steps for them.
+            return self.store.spark.createDataFrame([], self.schema).limit(0)
         return self.store.spark.read.schema(self.schema).parquet(*folders)
 
     def spans(self, rows: DataFrame) -> dict[str, Span]:

@@ -81,12 +81,7 @@ def stream_feed(
     table = change_table(store)
 
     def handle(batch: DataFrame, _epoch: int) -> None:
-        # The micro-batch is read by several branches of the upsert; keep it for this batch only.
-        rows = status_change_rows(feed(batch, performer_kind)).persist()
-        try:
-            merge_days(table, rows, credit_responsible if credit else lambda logs: logs)
-        finally:
-            rows.unpersist()
+        merge_batch(table, status_change_rows(feed(batch, performer_kind)), credit_responsible if credit else lambda logs: logs)
         store.retire(f"{table.name}_changes")
         table.retire(keep=VERSIONS_KEPT)
 

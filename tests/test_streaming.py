@@ -126,6 +126,12 @@ def test_work_for_sessions_is_stored_before_it_is_upserted(spark, monkeypatch):
     assert seen == [True] and not store.versions("logs_incoming")
 
 
+def test_a_feed_is_stored_before_it_is_upserted(spark, monkeypatch):
+    store, seen = TableStore.for_session(spark).workspace("stored-feed"), stored_batches(monkeypatch)
+    assert streaming.stream_feed(spark, landed(spark, 1), store, "User", credit=False).count() == 2
+    assert seen == [True] and not store.versions("logs_incoming")
+
+
 def test_sessions_stream_equals_the_batch_sessions_after_every_start(spark):
     from orderlens.operators.sessions import sessions
     from orderlens.streaming.sessions import closed_sessions, stream_sessions
